@@ -27,7 +27,8 @@ def parse_date(c: str | Column, trim: bool = False) -> Column:
     c = _c(c)
     if trim:
         c = F.trim(c)
-    return F.when(c.rlike(DATE_TEXT), F.try_to_date(c, "yyyy-MM-dd"))
+    # the shape check makes the cast strict; the cast itself rejects impossible dates
+    return F.when(c.rlike(DATE_TEXT), c.try_cast("date"))
 
 
 def parse_int(c: str | Column, trim: bool = False) -> Column:

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestar.functions.columns import utc_midnight
-from carestar.plans import bronze, gold, reports, silver, specs
+from carestar.operators import audit, hierarchy, quality
+from carestar.plans import bronze, contracts, gold, matching, reports, silver, specs
 from carestar.sources.io import read_source
 from carestar.sources.warehouse import Warehouse
 
@@ -251,3 +252,360 @@ def patient_version_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def encounter_patient_id_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     table = build_silver_encounters(spark, source_dir, Warehouse.fresh(spark, "encounter-ids"))
     return reports.encounter_patient_id_counts(table)
+
+
+# ------------------------------------------------------------------ jobs: load log
+
+
+def _hospital_groups(spark, source_dir) -> DataFrame:
+    return bronze.hospital_extract_groups(
+        _src(spark, source_dir, "emr_patients_a"),
+        _src(spark, source_dir, "emr_patients_b"),
+        _src(spark, source_dir, "emr_encounters"),
+        _src(spark, source_dir, "emr_transactions"),
+        _src(spark, source_dir, "emr_providers"),
+        _src(spark, source_dir, "emr_departments"),
+    )
+
+
+def log_loads(spark: SparkSession, source_dir: str, extract: dt.date | None = None) -> DataFrame:
+    """The load log after appending one row per hospital load of an extract (default: newest)."""
+    wh = Warehouse.fresh(spark, "log-loads")
+    log = _src(spark, source_dir, "load_logs")
+    groups = _hospital_groups(spark, source_dir)
+    day = extract or _latest(_src(spark, source_dir, "emr_transactions"))
+    loads = groups.where(F.col("extract_date").isNull() | (F.col("extract_date") == F.lit(day)))
+    wh.publish("audit", "load_logs", log)
+    new = audit.log_rows(wh.read("audit", "load_logs"), loads, _run_stamp(day))
+    return wh.append("audit", "load_logs", new)
+
+
+def last_load_watermarks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Last successful load time and load count per source and table."""
+    return audit.last_watermarks(_src(spark, source_dir, "load_logs"))
+
+
+def incremental_extract(spark: SparkSession, source_dir: str, hospital: str = "hos-a") -> DataFrame:
+    """Transaction extract rows of one hospital that are new since its last logged load."""
+    return audit.read_incremental(
+        _src(spark, source_dir, "emr_transactions"),
+        _src(spark, source_dir, "load_logs"),
+        hospital,
+        "dbo.transactions",
+        "ModifiedDate",
+    )
+
+
+# ------------------------------------------------------------------ jobs: source quality
+
+
+def check_source_contracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Violations of the hospitals' declared source tables, per table, hospital, rule and column."""
+    return contracts.check_all(
+        {
+            "patients": [
+                (_src(spark, source_dir, "emr_patients_a").withColumn("datasource", F.lit("hos-a")), "a"),
+                (_src(spark, source_dir, "emr_patients_b").withColumn("datasource", F.lit("hos-b")), "b"),
+            ],
+            "encounters": [(_src(spark, source_dir, "emr_encounters"), None)],
+            "transactions": [(_src(spark, source_dir, "emr_transactions"), None)],
+            "providers": [(_src(spark, source_dir, "emr_providers"), None)],
+            "departments": [(_src(spark, source_dir, "emr_departments"), None)],
+        }
+    )
+
+
+LANDED_TABLES = (
+    "emr_patients_a", "emr_patients_b", "emr_encounters", "emr_transactions", "emr_providers",
+    "emr_departments", "cpt_feed", "icd_nodes", "npi_search", "npi_details", "claim_files",
+    "load_logs",
+)
+
+
+def exact_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total, distinct and surplus rows of every landed table."""
+    parts = [
+        quality.exact_duplicates(_src(spark, source_dir, t)).select(F.lit(t).alias("table_name"), "*")
+        for t in LANDED_TABLES
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def conflicting_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Source ids delivered twice in one extract with differing values."""
+    return reports.conflicting_duplicate_keys(
+        {
+            "emr_patients_a": (_src(spark, source_dir, "emr_patients_a"), "PatientID", F.lit("hos-a")),
+            "emr_patients_b": (_src(spark, source_dir, "emr_patients_b"), "ID", F.lit("hos-b")),
+            "emr_encounters": (_src(spark, source_dir, "emr_encounters"), "EncounterID", F.col("datasource")),
+            "emr_transactions": (_src(spark, source_dir, "emr_transactions"), "TransactionID", F.col("datasource")),
+        }
+    )
+
+
+def late_arriving_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transactions first delivered in a later extract than their insert date calls for."""
+    tx = _src(spark, source_dir, "emr_transactions")
+    return reports.late_arriving(tx, silver.extract_dates(tx))
+
+
+def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current and quarantined rows per silver entity and hospital after a full load."""
+    wh = Warehouse.fresh(spark, "quarantine-summary")
+    return reports.quarantine_summary(
+        {
+            "patients": build_silver_patients(spark, source_dir, wh),
+            "encounters": build_silver_encounters(spark, source_dir, wh),
+            "transactions": build_silver_transactions(spark, source_dir, wh),
+            "providers": build_silver_providers(spark, source_dir, wh),
+            "departments": build_silver_departments(spark, source_dir, wh),
+            "cpt_codes": build_silver_cpt(spark, source_dir, wh).drop("datasource"),
+        }
+    )
+
+
+def transaction_quarantine_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each current quarantined transaction with every rule it breaks."""
+    wh = Warehouse.fresh(spark, "quarantine-reasons")
+    tx = _src(spark, source_dir, "emr_transactions")
+    table = silver.silver_transactions(wh, tx)
+    rules = specs.conform_transactions_with_rules(tx)
+    return reports.transaction_quarantine_reasons(table, rules, utc_midnight(F.col("extract_date")))
+
+
+# ------------------------------------------------------------------ jobs: history views
+
+
+def _before_newest(df: DataFrame) -> Column:
+    """The instant just before the newest extract was applied (midnight UTC minus 1 second)."""
+    newest = _latest(df)
+    return F.timestamp_seconds(F.lit((newest - dt.date(1970, 1, 1)).days * 86400 - 1))
+
+
+def patient_change_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    table = build_silver_patients(spark, source_dir, Warehouse.fresh(spark, "patient-changes"))
+    return reports.patient_change_history(table)
+
+
+def patients_as_of(spark: SparkSession, source_dir: str, instant: Column | None = None) -> DataFrame:
+    """Patient rows in force at ``instant`` (default: just before the newest extract)."""
+    a = _src(spark, source_dir, "emr_patients_a")
+    table = build_silver_patients(spark, source_dir, Warehouse.fresh(spark, "patients-as-of"))
+    t = instant if instant is not None else _before_newest(a.select("extract_date").unionByName(
+        _src(spark, source_dir, "emr_patients_b").select("extract_date")))
+    rows = reports.in_force(table, t, "inserted_date", "modified_date", "is_current")
+    return rows.drop("inserted_date", "modified_date", "is_current")
+
+
+def transactions_as_of(spark: SparkSession, source_dir: str, instant: Column | None = None) -> DataFrame:
+    """Clean billing lines in force at ``instant`` (default: just before the newest extract)."""
+    tx = _src(spark, source_dir, "emr_transactions")
+    table = build_silver_transactions(spark, source_dir, Warehouse.fresh(spark, "transactions-as-of"))
+    t = instant if instant is not None else _before_newest(tx)
+    rows = reports.in_force(table, t, "audit_insertdate", "audit_modifieddate", "is_current")
+    return rows.where(~F.col("is_quarantined")).select(
+        "TransactionID", "datasource", "ServiceDate", "PaidDate", "Amount", "PaidAmount"
+    )
+
+
+def receivables_aging(spark: SparkSession, source_dir: str, day: dt.date | None = None) -> DataFrame:
+    """Open balances by age bucket as of a day (default: the day before the newest extract)."""
+    tx = _src(spark, source_dir, "emr_transactions")
+    d = day or (_latest(tx) - dt.timedelta(days=1))
+    table = build_silver_transactions(spark, source_dir, Warehouse.fresh(spark, "aging"))
+    end = F.timestamp_seconds(F.lit((d - dt.date(1970, 1, 1)).days * 86400 + 86399) ) + F.expr("INTERVAL '0.999999' SECOND")
+    rows = reports.in_force(table, end, "audit_insertdate", "audit_modifieddate", "is_current")
+    return reports.receivables_aging(rows.where(~F.col("is_quarantined")), d)
+
+
+# ------------------------------------------------------------------ jobs: code sets
+
+
+def cpt_code_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Codes added, removed or revised between consecutive procedure code extracts."""
+    feed = bronze.cpt_bronze(_src(spark, source_dir, "cpt_feed"))
+    per = (
+        feed.where(F.col("cpt_codes").isNotNull())
+        .groupBy("extract_date", F.trim(F.col("cpt_codes")).alias("cpt_code"))
+        .agg(F.max("procedure_code_descriptions").alias("description"))
+    )
+    return reports.code_changes(per, silver.extract_dates(feed), "cpt_code", "description", "revised")
+
+
+def icd_release_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Leaf codes added, removed or retitled between consecutive diagnosis tree releases."""
+    nodes = _src(spark, source_dir, "icd_nodes")
+    leaves = bronze.icd_leaf_rows(nodes)
+    per = leaves.groupBy("extract_date", "icd_code").agg(F.max("code_description").alias("description"))
+    return reports.code_changes(per, silver.extract_dates(nodes), "icd_code", "description", "retitled")
+
+
+def icd_code_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every diagnosis leaf with its chain of ancestor codes below the root."""
+    return hierarchy.leaf_paths(_src(spark, source_dir, "icd_nodes")).select(
+        "extract_date", "url", "icd_code", "path", F.col("depth").cast("int").alias("depth"), "chapter_code"
+    )
+
+
+def charges_by_icd_chapter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Billed charges rolled up to diagnosis chapters of the newest release."""
+    nodes = _src(spark, source_dir, "icd_nodes")
+    newest = _latest(nodes)
+    paths = hierarchy.leaf_paths(nodes.where(F.col("extract_date") == F.lit(newest)))
+    chapters = paths.select("icd_code", "chapter_code").distinct()
+    fact = build_fact(spark, source_dir, Warehouse.fresh(spark, "icd-chapters"))
+    matched = fact.join(chapters, fact["ICDCode"] == chapters["icd_code"], "left")
+    return matched.groupBy("chapter_code").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("Amount").alias("charges")
+    )
+
+
+# ------------------------------------------------------------------ jobs: claims
+
+
+def _tagged_claims(spark, source_dir) -> DataFrame:
+    return bronze.tag_claims(_src(spark, source_dir, "claim_files"))
+
+
+def claim_resubmissions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.claim_resubmissions(_tagged_claims(spark, source_dir))
+
+
+def claim_denial_rate_by_payor(spark: SparkSession, source_dir: str) -> DataFrame:
+    latest = reports.latest_claims(_tagged_claims(spark, source_dir), [F.col("source_file")])
+    return reports.claim_denial_rate(latest)
+
+
+def claims_transactions_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    from carestar.functions.columns import parse_decimal
+
+    latest = reports.latest_claims(_tagged_claims(spark, source_dir), [parse_decimal("ClaimAmount")])
+    fact = build_fact(spark, source_dir, Warehouse.fresh(spark, "claims-reconciliation"))
+    return reports.claims_reconciliation(latest, fact)
+
+
+# ------------------------------------------------------------------ jobs: reports over the star
+
+
+def _current_clean(table: DataFrame) -> DataFrame:
+    return table.where(F.col("is_current") & ~F.col("is_quarantined"))
+
+
+def revenue_by_department_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse.fresh(spark, "revenue")
+    return reports.revenue_by_department_month(build_fact(spark, source_dir, wh), build_dim_department(spark, source_dir, wh))
+
+
+def payer_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    table = build_silver_transactions(spark, source_dir, Warehouse.fresh(spark, "payer-mix"))
+    return reports.payer_mix(_current_clean(table))
+
+
+def collection_rate_by_payor(spark: SparkSession, source_dir: str) -> DataFrame:
+    table = build_silver_transactions(spark, source_dir, Warehouse.fresh(spark, "collection-rate"))
+    return reports.collection_rate_by_payor(_current_clean(table))
+
+
+def top_procedures_per_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse.fresh(spark, "top-procedures")
+    return reports.top_procedures_per_department(build_fact(spark, source_dir, wh), build_dim_cpt_code(spark, source_dir, wh))
+
+
+def diagnosis_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse.fresh(spark, "diagnosis-frequency")
+    return reports.diagnosis_frequency(build_fact(spark, source_dir, wh), build_dim_icd(spark, source_dir, wh))
+
+
+def provider_productivity(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse.fresh(spark, "provider-productivity")
+    return reports.provider_productivity(build_fact(spark, source_dir, wh), build_dim_provider(spark, source_dir, wh))
+
+
+def patient_visit_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse.fresh(spark, "visit-summary")
+    return reports.patient_visit_summary(build_fact(spark, source_dir, wh), build_dim_patient(spark, source_dir, wh))
+
+
+def readmissions_30_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    table = build_silver_encounters(spark, source_dir, Warehouse.fresh(spark, "readmissions"))
+    return reports.readmissions(_current_clean(table))
+
+
+def monthly_encounter_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    table = build_silver_encounters(spark, source_dir, Warehouse.fresh(spark, "encounter-volume"))
+    return reports.monthly_encounter_volume(_current_clean(table))
+
+
+def _star(spark, source_dir, purpose) -> tuple[DataFrame, dict[str, DataFrame]]:
+    wh = Warehouse.fresh(spark, purpose)
+    dims = {
+        "dim_patient": build_dim_patient(spark, source_dir, wh),
+        "dim_provider": build_dim_provider(spark, source_dir, wh),
+        "dim_department": build_dim_department(spark, source_dir, wh),
+        "dim_cpt_code": build_dim_cpt_code(spark, source_dir, wh),
+        "dim_icd": build_dim_icd(spark, source_dir, wh),
+    }
+    return build_fact(spark, source_dir, wh), dims
+
+
+def fact_wide(spark: SparkSession, source_dir: str) -> DataFrame:
+    fact, dims = _star(spark, source_dir, "fact-wide")
+    return reports.fact_wide(fact, dims)
+
+
+def fact_orphan_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    fact, dims = _star(spark, source_dir, "orphan-keys")
+    return reports.fact_orphan_keys(fact, dims)
+
+
+def approx_distinct_patients_by_payor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct patients per payer and month over the fact's lines.
+
+    The fact keeps no payer, so the lines are taken from the silver rows the fact is built
+    from (current and clean), with the fact's patient key.
+    """
+    from carestar.functions.columns import namespaced_key
+
+    table = build_silver_transactions(spark, source_dir, Warehouse.fresh(spark, "approx-patients"))
+    lines = _current_clean(table).select(
+        "PayorID", "ServiceDate", namespaced_key("PatientID", "datasource").alias("FK_PatientID")
+    )
+    return reports.approx_distinct_patients_by_payor(lines)
+
+
+def approx_charge_quantiles_by_procedure(spark: SparkSession, source_dir: str) -> DataFrame:
+    fact = build_fact(spark, source_dir, Warehouse.fresh(spark, "charge-quantiles"))
+    return reports.approx_charge_quantiles(fact)
+
+
+def sample_transactions_for_audit(
+    spark: SparkSession, source_dir: str, fraction: float = 0.01, seed: int = 42
+) -> DataFrame:
+    fact = build_fact(spark, source_dir, Warehouse.fresh(spark, "audit-sample"))
+    return reports.sample_rows(fact, fraction, seed, ["TransactionID", "datasource"])
+
+
+def approx_top_diagnoses(spark: SparkSession, source_dir: str) -> DataFrame:
+    fact = build_fact(spark, source_dir, Warehouse.fresh(spark, "top-diagnoses"))
+    return reports.top_codes_per_source(fact, 20)
+
+
+# ------------------------------------------------------------------ jobs: patient matching
+
+
+def cross_hospital_patient_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    dim = build_dim_patient(spark, source_dir, Warehouse.fresh(spark, "patient-matches"))
+    return matching.cross_hospital_pairs(dim)
+
+
+def patient_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    dim = build_dim_patient(spark, source_dir, Warehouse.fresh(spark, "identity-clusters"))
+    return matching.identity_clusters(dim)
+
+
+def provider_registry_match(spark: SparkSession, source_dir: str) -> DataFrame:
+    providers = build_silver_providers(spark, source_dir, Warehouse.fresh(spark, "registry-match"))
+    return matching.registry_match(providers, _src(spark, source_dir, "npi_details"))

@@ -9,7 +9,9 @@ a left anti join on null-safe equality (an equi-join, so it hashes instead of lo
 
 Duplicates within an extract are resolved before the join by one aggregation per key that
 takes the maximum of a struct (ordering columns first, then the row as text); Spark
-combines it map-side, so a hot key is pre-reduced before the shuffle.
+combines it map-side, so a hot key is pre-reduced before the shuffle. The join output is
+expanded by a one- or two-element action code and each column picked by a small CASE,
+which keeps the generated code compact for wide tables.
 """
 
 from __future__ import annotations
@@ -60,22 +62,34 @@ def _or_all(conds: list[Column]) -> Column:
 def latest_per_key(batch: DataFrame, spec: HistorySpec) -> DataFrame:
     """One row per non-NULL key: greatest ``order_by`` values, then greatest row as text.
 
-    Identical rows collapse to one. Implemented as ``max(struct)`` per key, a hash
-    aggregate with a map-side partial step.
+    Identical rows collapse to one. Implemented as ``max(struct)`` per key, an aggregation
+    with a map-side partial step. Strings, dates (``yyyy-mm-dd``) and booleans already
+    order like their text, so only numeric columns are compared through their text form;
+    their typed values ride along after the comparison fields.
     """
     cols = list(spec.columns)
-    ranking = [F.col(c) for c in spec.order_by] + [F.col(c).cast("string") for c in cols]
-    rank_names = [f"_o{i}" for i in range(len(ranking))]
+    types = dict((f.name, f.dataType.typeName()) for f in batch.schema.fields)
+    textual = {"string", "date", "boolean"}
+    numeric = [c for c in cols if types[c] not in textual]
+    ranking = [F.col(c) for c in spec.order_by] + [
+        F.col(c) if types[c] in textual else F.col(c).cast("string") for c in cols
+    ]
+    names = [f"_o{i}" for i in range(len(ranking))]
     packed = F.struct(
-        *[r.alias(n) for r, n in zip(ranking, rank_names)],
-        F.struct(*[F.col(c) for c in cols]).alias("_row"),
+        *[r.alias(n) for r, n in zip(ranking, names)],
+        *[F.col(c).alias(f"_v_{c}") for c in numeric],
     )
     best = (
         batch.where(F.col(spec.key).isNotNull())
         .groupBy(spec.key)
         .agg(F.max(packed).alias("_best"))
     )
-    return best.select(*[F.col(f"_best._row.{c}").alias(c) for c in cols])
+    offset = len(spec.order_by)
+    out = []
+    for i, c in enumerate(cols):
+        src = f"_best._v_{c}" if c in numeric else f"_best._o{offset + i}"
+        out.append(F.col(src).alias(c))
+    return best.select(*out)
 
 
 def _differs(t: str, s: str, cols: tuple[str, ...], null_safe: bool) -> Column:
@@ -84,6 +98,12 @@ def _differs(t: str, s: str, cols: tuple[str, ...], null_safe: bool) -> Column:
     return _or_all([F.coalesce(F.col(f"{t}.{c}") != F.col(f"{s}.{c}"), F.lit(False)) for c in cols])
 
 
+def _differs_flat(cols: tuple[str, ...], null_safe: bool) -> Column:
+    if null_safe:
+        return _or_all([~F.col(f"t_{c}").eqNullSafe(F.col(f"s_{c}")) for c in cols])
+    return _or_all([F.coalesce(F.col(f"t_{c}") != F.col(f"s_{c}"), F.lit(False)) for c in cols])
+
+
 def apply_batch(
     table: DataFrame,
     batch: DataFrame,
@@ -105,32 +125,30 @@ def apply_batch(
     closed = table.where(~F.col(cur))
     current = table.where(F.col(cur))
 
-    def as_row(prefix: str, inserted: Column, modified: Column, flag: Column) -> Column:
-        return F.struct(
-            *[F.col(f"{prefix}.{c}").alias(c) for c in cols],
-            inserted.cast(stamp_type).alias(ins),
-            modified.cast(stamp_type).alias(mod),
-            flag.alias(cur),
-        )
-
+    # one row per key from each side, columns prefixed, joined once
     keyed_cur = current.where(F.col(spec.key).isNotNull()).select(
-        F.col(spec.key).alias("_k"), F.struct(*[F.col(c) for c in spec.table_columns]).alias("t")
+        F.col(spec.key).alias("_k"), F.lit(True).alias("_t"),
+        *[F.col(c).alias(f"t_{c}") for c in spec.table_columns],
     )
     keyed_src = latest_per_key(batch, spec).select(
-        F.col(spec.key).alias("_k"), F.struct(*[F.col(c) for c in cols]).alias("s")
+        F.col(spec.key).alias("_k"), F.lit(True).alias("_s"), *[F.col(c).alias(f"s_{c}") for c in cols]
     )
     joined = keyed_cur.join(keyed_src, "_k", "full_outer")
 
-    keep = as_row("t", F.col(f"t.{ins}"), F.col(f"t.{mod}"), F.col(f"t.{cur}"))
-    close = as_row("t", F.col(f"t.{ins}"), as_of, F.lit(False))
-    insert = as_row("s", as_of, as_of, F.lit(True))
-    rows = (
-        F.when(F.col("s").isNull(), F.array(keep))
-        .when(F.col("t").isNull(), F.array(insert))
-        .when(_differs("t", "s", spec.tracked, spec.null_safe), F.array(close, insert))
-        .otherwise(F.array(keep))
+    # action per output row: 0 keep the current row, 1 close it, 2 insert the source row
+    actions = (
+        F.when(F.col("_s").isNull(), F.array(F.lit(0)))
+        .when(F.col("_t").isNull(), F.array(F.lit(2)))
+        .when(_differs_flat(spec.tracked, spec.null_safe), F.array(F.lit(1), F.lit(2)))
+        .otherwise(F.array(F.lit(0)))
+    )
+    act = F.col("_a")
+    merged = joined.select("*", F.explode(actions).alias("_a")).select(
+        *[F.when(act == 2, F.col(f"s_{c}")).otherwise(F.col(f"t_{c}")).alias(c) for c in cols],
+        F.when(act == 2, as_of).otherwise(F.col(f"t_{ins}")).alias(ins),
+        F.when(act == 0, F.col(f"t_{mod}")).otherwise(as_of).alias(mod),
+        F.when(act == 0, F.col(f"t_{cur}")).otherwise(act == 2).alias(cur),
     )
-    merged = joined.select(F.inline(rows))
 
     null_cur = current.where(F.col(spec.key).isNull())
     null_src = batch.where(F.col(spec.key).isNull()).select(cols).distinct()
@@ -154,6 +172,24 @@ def apply_batch(
     )
 
 
+def initial_load(batch: DataFrame, spec: HistorySpec, as_of: Column, stamp_type) -> DataFrame:
+    """The history table made from a first extract: every winning row is a current version.
+
+    Equal to :func:`apply_batch` against an empty table, without the join.
+    """
+    cols = list(spec.columns)
+    as_of = as_of.cast(stamp_type)
+    rows = latest_per_key(batch, spec).unionByName(
+        batch.where(F.col(spec.key).isNull()).select(cols).distinct()
+    )
+    return rows.select(
+        *cols,
+        as_of.alias(spec.inserted_col),
+        as_of.alias(spec.modified_col),
+        F.lit(True).alias(spec.current_col),
+    )
+
+
 def expire_changed(table: DataFrame, batch: DataFrame, spec: HistorySpec, as_of: Column) -> DataFrame:
     """Only the expire half: close current rows whose tracked values changed; insert nothing."""
     order = list(spec.table_columns)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestar.functions.columns import utc_midnight
-from carestar.operators.history import HistorySpec, apply_batch, upsert
+from carestar.operators.history import HistorySpec, apply_batch, initial_load, upsert
 from carestar.plans import specs
 from carestar.sources.warehouse import Warehouse
 
@@ -71,8 +71,13 @@ def load_history(
         if done is not None and day <= done:
             continue
         batch = extracts.where(F.col("extract_date") == F.lit(day)).drop("extract_date")
-        nxt = apply_batch(current, batch, spec, _stamp_for(day, stamp_type))
+        if done is None:
+            stamp_dt = current.schema[spec.inserted_col].dataType
+            nxt = initial_load(batch, spec, _stamp_for(day, stamp_type), stamp_dt)
+        else:
+            nxt = apply_batch(current, batch, spec, _stamp_for(day, stamp_type))
         current = wh.publish("silver", table, nxt, specs.schema(ddl))
+        done = day
     return current
 
 

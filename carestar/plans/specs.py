@@ -9,7 +9,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DateType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from carestar.functions.columns import (
     failed_parse,
@@ -78,8 +88,24 @@ LOAD_LOG_DDL = (
 )
 
 
+_TYPES = {
+    "string": StringType(),
+    "date": DateType(),
+    "timestamp": TimestampType(),
+    "boolean": BooleanType(),
+    "int": IntegerType(),
+    "bigint": LongType(),
+    "double": DoubleType(),
+}
+
+
 def schema(ddl: str) -> StructType:
-    return StructType.fromDDL(ddl)
+    """StructType of a flat ``name type, name type`` column list (no session needed)."""
+    fields = []
+    for part in ddl.split(","):
+        name, type_name = part.split()
+        fields.append(StructField(name, _TYPES[type_name], True))
+    return StructType(fields)
 
 
 def columns_of(ddl: str) -> list[str]:
@@ -269,8 +295,8 @@ def transaction_quarantined():
     )
 
 
-def conform_transactions(tx: DataFrame) -> DataFrame:
-    """Billing lines of both hospitals, keyed, typed and flagged."""
+def conform_transactions(tx: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Billing lines of both hospitals, keyed, typed and flagged (``carry`` columns kept)."""
     return tx.select(
         namespaced_key("TransactionID", "datasource").alias("TransactionID"),
         F.col("TransactionID").alias("SRC_TransactionID"),
@@ -297,6 +323,7 @@ def conform_transactions(tx: DataFrame) -> DataFrame:
         "datasource",
         transaction_quarantined().alias("is_quarantined"),
         "extract_date",
+        *carry,
     )
 
 
@@ -339,3 +366,9 @@ def conform_cpt(cpt_bronze: DataFrame) -> DataFrame:
         ).alias("is_quarantined"),
         "extract_date",
     )
+
+
+
+def conform_transactions_with_rules(tx: DataFrame) -> DataFrame:
+    """Conformed transaction rows plus one boolean column per quarantine rule."""
+    return conform_transactions(transaction_rule_columns(tx), carry=TRANSACTION_RULES)
