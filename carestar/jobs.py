@@ -609,3 +609,28 @@ def patient_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame
 def provider_registry_match(spark: SparkSession, source_dir: str) -> DataFrame:
     providers = build_silver_providers(spark, source_dir, Warehouse.fresh(spark, "registry-match"))
     return matching.registry_match(providers, _src(spark, source_dir, "npi_details"))
+
+
+# ------------------------------------------------------------------ jobs: denial model
+
+
+def claim_denial_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Denial probability for every claim (latest row per claim), from a model trained on labelled claims."""
+    from carestar.plans import model
+
+    latest = reports.latest_claims(_tagged_claims(spark, source_dir), [F.col("source_file")])
+    features = model.claim_features(latest).checkpoint()
+    fitted = model.train(features)
+    return model.score(fitted, features)
+
+
+# ------------------------------------------------------------------ jobs: the whole warehouse
+
+
+def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bronze, silver and gold for every entity, one run per extract; gold row counts."""
+    from carestar.plans import warehouse
+
+    feeds = {name: _src(spark, source_dir, name) for name in LANDED_TABLES}
+    wh = Warehouse.fresh(spark, "warehouse")
+    return warehouse.build(wh, feeds, REGISTRY_STATE, REGISTRY_CITY)

@@ -102,17 +102,21 @@ def silver_transactions(wh: Warehouse, transactions: DataFrame, until=None) -> D
     )
 
 
-def silver_cpt_codes(wh: Warehouse, cpt_bronze: DataFrame, reset: bool = False) -> DataFrame:
+def silver_cpt_codes(wh: Warehouse, cpt_bronze: DataFrame, reset: bool = False, until=None) -> DataFrame:
     """Procedure code history. ``reset`` empties the table first, so no history survives."""
     if reset and wh.exists("silver", "cptcodes"):
         wh.publish("silver", "cptcodes", wh.read("silver", "cptcodes").limit(0), specs.schema(specs.CPT_DDL))
-    return load_history(wh, "cptcodes", specs.CPT_DDL, specs.CPT_HISTORY, specs.conform_cpt(cpt_bronze))
+    return load_history(
+        wh, "cptcodes", specs.CPT_DDL, specs.CPT_HISTORY, specs.conform_cpt(cpt_bronze), until=until
+    )
 
 
-def silver_npi_extract(wh: Warehouse, npi_rows: DataFrame) -> DataFrame:
+def silver_npi_extract(wh: Warehouse, npi_rows: DataFrame, until=None) -> DataFrame:
     """Registry record history with date stamps; ``npi_rows`` are bronze rows per extract."""
     conformed = npi_rows.select(*specs.NPI_HISTORY.columns, "extract_date")
-    return load_history(wh, "npi_extract", specs.NPI_DDL, specs.NPI_HISTORY, conformed, stamp_type="date")
+    return load_history(
+        wh, "npi_extract", specs.NPI_DDL, specs.NPI_HISTORY, conformed, stamp_type="date", until=until
+    )
 
 
 def silver_providers(wh: Warehouse, providers: DataFrame) -> DataFrame:
@@ -127,7 +131,9 @@ def silver_departments(wh: Warehouse, departments: DataFrame) -> DataFrame:
     return wh.replace_keeping_schema("silver", "departments", specs.conform_departments(departments))
 
 
-def silver_icd_codes(wh: Warehouse, icd_leaves: DataFrame, retire_on_change: bool = False) -> DataFrame:
+def silver_icd_codes(
+    wh: Warehouse, icd_leaves: DataFrame, retire_on_change: bool = False, until=None
+) -> DataFrame:
     """Upsert diagnosis code releases in ascending release order; one row per code.
 
     ``icd_leaves`` are bronze leaf rows with ``extract_date``. Per release the greatest
@@ -137,6 +143,8 @@ def silver_icd_codes(wh: Warehouse, icd_leaves: DataFrame, retire_on_change: boo
     current = wh.ensure_table("silver", "icd_codes", specs.schema(specs.ICD_DDL))
     done = current.agg(F.max("updated_date").alias("d")).collect()[0]["d"]
     for day in extract_dates(icd_leaves):
+        if until is not None and day > until:
+            break
         if done is not None and day <= done:
             continue
         release = (
