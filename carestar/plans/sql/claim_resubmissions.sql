@@ -4,6 +4,6 @@ WITH claims AS (
   FROM claim_files
 )
 SELECT datasource, ClaimID, COUNT(*) AS submissions, COUNT(DISTINCT source_file) AS files,
-  list_sort(list_distinct(list(ClaimStatus) FILTER (WHERE ClaimStatus IS NOT NULL))) AS statuses,
+  COALESCE(list_sort(list_distinct(list(ClaimStatus) FILTER (WHERE ClaimStatus IS NOT NULL))), CAST([] AS VARCHAR[])) AS statuses,
   COUNT(DISTINCT ClaimStatus) > 1 AS status_changed
 FROM claims WHERE ClaimID IS NOT NULL GROUP BY ALL HAVING COUNT(*) > 1
