@@ -1,4 +1,4 @@
-"""Reference SQL for jobs whose result plain SQL can state, one ``<job>.sql`` file each.
+"""Oracle SQL for jobs whose result plain SQL can state, one ``<job>.sql`` file each.
 
 The statements run on any SQL engine that has the landed tables as views under their own
 names (they are written in a portable dialect and checked with DuckDB); the tests compare
@@ -11,7 +11,7 @@ from importlib import resources
 
 
 def statements() -> dict[str, str]:
-    """Job name -> reference SQL text, for every ``.sql`` file here."""
+    """Job name -> oracle SQL text, for every ``.sql`` file here."""
     out = {}
     for entry in resources.files(__name__).iterdir():
         if entry.name.endswith(".sql"):

@@ -1,4 +1,4 @@
-"""Helpers that compare a job's rows with its reference SQL run in DuckDB."""
+"""Helpers that compare a job's rows with its oracle SQL run in DuckDB."""
 
 from __future__ import annotations
 
@@ -38,7 +38,7 @@ def _norm(v):
     return v
 
 
-def reference_rows(source_dir: str, name: str) -> tuple[list[str], list[tuple]]:
+def oracle_rows(source_dir: str, name: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
@@ -54,10 +54,10 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(_norm(x) for x in r) for r in df.collect()]
 
 
-def diff(spark_result, reference_result, limit: int = 5) -> str:
+def diff(spark_result, oracle_result, limit: int = 5) -> str:
     """Empty string when both hold the same columns and the same bag of rows."""
     scols, srows = spark_result
-    rcols, rrows = reference_result
+    rcols, rrows = oracle_result
     if [c.lower() for c in scols] != [c.lower() for c in rcols]:
         return f"columns differ: {scols} vs {rcols}"
     a, b = Counter(srows), Counter(rrows)
@@ -66,6 +66,6 @@ def diff(spark_result, reference_result, limit: int = 5) -> str:
     only_s = list((a - b).elements())[:limit]
     only_r = list((b - a).elements())[:limit]
     return (
-        f"{sum(a.values())} rows vs {sum(b.values())} reference rows\n"
-        f"only in job: {only_s}\nonly in reference: {only_r}"
+        f"{sum(a.values())} rows vs {sum(b.values())} oracle rows\n"
+        f"only in job: {only_s}\nonly in oracle: {only_r}"
     )

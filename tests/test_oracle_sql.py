@@ -1,4 +1,4 @@
-"""Each job with a reference statement returns the statement's rows (DuckDB over the same tables)."""
+"""Each job with an oracle statement returns the statement's rows (DuckDB over the same tables)."""
 
 from __future__ import annotations
 
@@ -8,25 +8,25 @@ import pytest
 
 from carestar import jobs
 from carestar.plans import sql
-from tests.reference import diff, reference_rows, spark_rows
+from tests.sql_oracle import diff, oracle_rows, spark_rows
 
 NAMES = sorted(sql.statements())
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_oracle_sql(spark, sf001, name):
     got = spark_rows(getattr(jobs, name)(spark, sf001))
-    assert diff(got, reference_rows(sf001, name)) == ""
+    assert diff(got, oracle_rows(sf001, name)) == ""
 
 
 ODD = ["silver_patients", "silver_transactions", "silver_cpt_codes", "claim_resubmissions", "land_icd_codes", "quarantine_summary"]
 
 
 @pytest.mark.parametrize("name", ODD)
-def test_matches_reference_sql_on_irregular_rows(spark, data_root, name):
+def test_matches_oracle_sql_on_irregular_rows(spark, data_root, name):
     odd = os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")
     if not os.path.isdir(odd):
         odd = os.path.join(data_root, "odd")
     if not os.path.isdir(odd):
         pytest.skip("no irregular table set next to the scale folders")
-    assert diff(spark_rows(getattr(jobs, name)(spark, odd)), reference_rows(odd, name)) == ""
+    assert diff(spark_rows(getattr(jobs, name)(spark, odd)), oracle_rows(odd, name)) == ""
