@@ -115,19 +115,24 @@ def check_contract(
         else:
             counted.append(F.count_if(c.isNotNull() & ~_type_ok(c, r.kind)).alias(f"type|{r.name}"))
     per_group = df.groupBy(*group_cols).agg(*counted)
-    dup = (
-        df.where(F.col(pk).isNotNull())
-        .groupBy(*pk_scope, pk)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > 1)
-        .groupBy(*group_cols)
-        .agg(F.sum("n").alias(f"primary_key|{pk}"))
+    # key repeats: per key count, then per group the rows of keys seen more than once;
+    # grouping NULL keys too keeps every group present, with 0 when nothing repeats
+    per_key = df.groupBy(*dict.fromkeys([*group_cols, *pk_scope, pk])).agg(F.count(F.lit(1)).alias("_n"))
+    dup = per_key.groupBy(*group_cols).agg(
+        F.sum(F.when(F.col(pk).isNotNull() & (F.col("_n") > 1), F.col("_n")).otherwise(F.lit(0))).alias("_dups")
     )
-    wide = per_group.join(dup, group_cols, "left").fillna(0, subset=[f"primary_key|{pk}"])
-    metric_cols = [c for c in wide.columns if "|" in c]
+    metric_cols = [c for c in per_group.columns if "|" in c]
     pairs = ", ".join(f"'{m.split('|')[0]}', '{m.split('|')[1]}', CAST(`{m}` AS BIGINT)" for m in metric_cols)
-    return wide.select(
+    rule_rows = per_group.select(
         F.lit(table_name).alias("table_name"),
         *[F.col(g) for g in group_cols],
         F.expr(f"stack({len(metric_cols)}, {pairs}) AS (rule, column_name, violations)"),
     )
+    key_rows = dup.select(
+        F.lit(table_name).alias("table_name"),
+        *[F.col(g) for g in group_cols],
+        F.lit("primary_key").alias("rule"),
+        F.lit(pk).alias("column_name"),
+        F.col("_dups").cast("long").alias("violations"),
+    )
+    return rule_rows.unionByName(key_rows)
