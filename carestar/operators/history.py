@@ -87,6 +87,10 @@ def latest_per_key(batch: DataFrame, spec: HistorySpec) -> DataFrame:
     offset = len(spec.order_by)
     out = []
     for i, c in enumerate(cols):
+        if c == spec.key:
+            # the grouping column itself, so the result stays partitioned by the key
+            out.append(F.col(spec.key))
+            continue
         src = f"_best._v_{c}" if c in numeric else f"_best._o{offset + i}"
         out.append(F.col(src).alias(c))
     return best.select(*out)

@@ -61,9 +61,10 @@ def load_history(
     ``extracts`` holds the conformed rows with an ``extract_date`` column. Each extract is
     filtered by date (pushed down to the scan), applied with :func:`apply_batch`, and
     published atomically; the next extract reads the published table back, so each step's
-    plan starts from files.
+    plan starts from files. The table is bucketed by its key: the join of its current rows
+    with an extract shuffles only the extract, never the table.
     """
-    current = wh.ensure_table("silver", table, specs.schema(ddl))
+    current = wh.ensure_table("silver", table, specs.schema(ddl), bucket_key=spec.key)
     done = last_applied(current, spec, stamp_type)
     for day in extract_dates(extracts):
         if until is not None and day > until:
@@ -76,7 +77,7 @@ def load_history(
             nxt = initial_load(batch, spec, _stamp_for(day, stamp_type), stamp_dt)
         else:
             nxt = apply_batch(current, batch, spec, _stamp_for(day, stamp_type))
-        current = wh.publish("silver", table, nxt, specs.schema(ddl))
+        current = wh.publish("silver", table, nxt, specs.schema(ddl), bucket_key=spec.key)
         done = day
     return current
 
@@ -105,7 +106,8 @@ def silver_transactions(wh: Warehouse, transactions: DataFrame, until=None) -> D
 def silver_cpt_codes(wh: Warehouse, cpt_bronze: DataFrame, reset: bool = False, until=None) -> DataFrame:
     """Procedure code history. ``reset`` empties the table first, so no history survives."""
     if reset and wh.exists("silver", "cptcodes"):
-        wh.publish("silver", "cptcodes", wh.read("silver", "cptcodes").limit(0), specs.schema(specs.CPT_DDL))
+        empty = wh.read("silver", "cptcodes").limit(0)
+        wh.publish("silver", "cptcodes", empty, specs.schema(specs.CPT_DDL), bucket_key=specs.CPT_HISTORY.key)
     return load_history(
         wh, "cptcodes", specs.CPT_DDL, specs.CPT_HISTORY, specs.conform_cpt(cpt_bronze), until=until
     )

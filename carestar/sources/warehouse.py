@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 LAYERS = ("bronze", "silver", "gold", "audit")
+# session setting naming the bucket count of key-bucketed history tables
+BUCKETS_CONF = "spark.carestar.history.buckets"
 
 
 def work_root(spark: SparkSession) -> str:
@@ -59,6 +61,14 @@ class Warehouse:
     spark: SparkSession
     root: str
     prefix: str = ""
+    buckets: int = 0
+
+    def __post_init__(self) -> None:
+        if not self.buckets:
+            # bucket count of key-bucketed tables, fixed when a table is created: the
+            # session's setting for it, else its shuffle partition count
+            conf = self.spark.conf
+            self.buckets = int(conf.get(BUCKETS_CONF, None) or conf.get("spark.sql.shuffle.partitions", "200"))
 
     @classmethod
     def fresh(cls, spark: SparkSession, purpose: str) -> Warehouse:
@@ -98,15 +108,28 @@ class Warehouse:
         return self.spark.table(self.name(layer, table))
 
     # writes
-    def ensure_table(self, layer: str, table: str, schema: StructType) -> DataFrame:
-        """Create an empty typed table if it does not exist yet; return the table."""
+    def ensure_table(
+        self, layer: str, table: str, schema: StructType, bucket_key: str | None = None
+    ) -> DataFrame:
+        """Create an empty typed table if it does not exist yet; return the table.
+
+        With ``bucket_key`` the table is bucketed by that column into ``self.buckets``
+        buckets, so joins on the key read it already partitioned (no shuffle of its side).
+        """
         self.ensure_schema(layer)
         if not self.exists(layer, table):
             path = self._version_path(layer, table)
             self.spark.createDataFrame([], schema).write.parquet(path)
-            self.spark.catalog.createTable(
-                self.name(layer, table), path=path, source="parquet", schema=schema
-            )
+            if bucket_key:
+                cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+                self.spark.sql(
+                    f"CREATE TABLE {self.name(layer, table)} ({cols}) USING parquet "
+                    f"CLUSTERED BY (`{bucket_key}`) INTO {self.buckets} BUCKETS LOCATION '{path}'"
+                )
+            else:
+                self.spark.catalog.createTable(
+                    self.name(layer, table), path=path, source="parquet", schema=schema
+                )
         return self.read(layer, table)
 
     def publish(
@@ -115,16 +138,26 @@ class Warehouse:
         table: str,
         df: DataFrame,
         schema: StructType | None = None,
+        bucket_key: str | None = None,
     ) -> DataFrame:
         """Replace the table with ``df`` in one atomic step; return the published table.
 
         With ``schema`` the rows are cast to it by name (a full refresh that keeps the
-        table's schema); without it the table takes ``df``'s schema.
+        table's schema); without it the table takes ``df``'s schema. With ``bucket_key``
+        the new version is written bucketed (the table must have been created bucketed
+        by :meth:`ensure_table`); rows that arrive partitioned by the key, as a join on
+        it leaves them, are written as one file per bucket per task.
         """
         self.ensure_schema(layer)
         rows = cast_to(df, schema) if schema is not None else df
         path = self._version_path(layer, table)
-        rows.write.parquet(path)
+        if bucket_key:
+            stage = self.name(layer, f"{table}__v{uuid.uuid4().hex[:12]}")
+            rows.write.bucketBy(self.buckets, bucket_key).option("path", path).format("parquet").saveAsTable(stage)
+            # the staging entry only names the written folder; dropping it keeps the files
+            self.spark.sql(f"DROP TABLE {stage}")
+        else:
+            rows.write.parquet(path)
         name = self.name(layer, table)
         if self.exists(layer, table):
             old = self.spark.table(name).schema
