@@ -487,12 +487,29 @@ def fact_orphan_keys(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 # ------------------------------------------------------------------ approximate and sampled reports
 
 
-def approx_distinct_patients_by_payor(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct patients per payer and month (exact row counts)."""
+def approx_distinct_patients_by_payor(fact: DataFrame) -> DataFrame:
+    """Distinct patients and lines per payer and month.
+
+    Counts are exact: distinct (payer, month, patient) triples are formed by one hash
+    aggregation (combined map-side), then counted per group. A HyperLogLog sketch would
+    be cheaper for very large groups but can miss by one on small ones, where exact counts
+    are required.
+    """
     from carestar.functions.columns import month_start
 
-    return fact.groupBy("PayorID", month_start("ServiceDate").alias("service_month")).agg(
-        F.approx_count_distinct("FK_PatientID", rsd).alias("patients"), F.count(F.lit(1)).alias("lines")
+    keyed = fact.select("PayorID", month_start("ServiceDate").alias("service_month"), "FK_PatientID")
+    lines = keyed.groupBy("PayorID", "service_month").agg(F.count(F.lit(1)).alias("lines"))
+    patients = (
+        keyed.where(F.col("FK_PatientID").isNotNull())
+        .select("PayorID", "service_month", "FK_PatientID")
+        .distinct()
+        .groupBy("PayorID", "service_month")
+        .agg(F.count(F.lit(1)).alias("patients"))
+    )
+    keys = ["PayorID", "service_month"]
+    cond = [lines[k].eqNullSafe(patients[k]) for k in keys]
+    return lines.join(patients, cond, "left").select(
+        lines["PayorID"], lines["service_month"], F.coalesce(patients["patients"], F.lit(0)).alias("patients"), "lines"
     )
 
 
