@@ -128,7 +128,9 @@ def transaction_quarantine_reasons(silver_tx: DataFrame, raw_with_rules: DataFra
 
     The silver row keeps only the combined flag, so the rules are recomputed on the source
     rows that produced it: those of the extract that inserted the version whose conformed
-    values equal it (a null-safe equi-join on all columns, which Spark hashes).
+    values equal it (a null-safe equi-join on all columns, which Spark hashes). Repeated
+    source rows are collapsed first (a map-side combined distinct), and each rule is then
+    a ``bool_or`` per silver row, so no row's matches are ever gathered into a list.
     """
     from carestar.plans.specs import TRANSACTION_RULES, TRANSACTIONS_HISTORY
 
@@ -136,24 +138,23 @@ def transaction_quarantine_reasons(silver_tx: DataFrame, raw_with_rules: DataFra
     target = silver_tx.where(F.col("is_current") & F.col("is_quarantined")).withColumn(
         "_row", F.monotonically_increasing_id()
     )
-    rules = raw_with_rules.withColumn("_stamp", as_of_of_extract)
+    rules = (
+        raw_with_rules.select(*cols, *TRANSACTION_RULES, as_of_of_extract.alias("_stamp"))
+        .distinct()
+    )
     cond = [F.col(f"t.{c}").eqNullSafe(F.col(f"r.{c}")) for c in cols]
     cond.append(F.col("t.audit_insertdate") == F.col("r._stamp"))
     joined = target.alias("t").join(rules.alias("r"), cond, "left")
-    reasons = F.array_sort(
-        F.array_distinct(
-            F.flatten(
-                F.collect_list(
-                    F.array_compact(
-                        F.array(*[F.when(F.col(f"r.{rule}"), F.lit(rule)) for rule in TRANSACTION_RULES])
-                    )
-                )
-            )
-        )
-    )
-    return joined.groupBy(F.col("t._row"), F.col("t.TransactionID"), F.col("t.SRC_TransactionID"), F.col("t.datasource")).agg(
-        reasons.alias("reasons")
-    ).select("TransactionID", "SRC_TransactionID", "datasource", "reasons")
+    flags = [F.coalesce(F.bool_or(F.col(f"r.{rule}")), F.lit(False)).alias(rule) for rule in TRANSACTION_RULES]
+    per_row = joined.groupBy(
+        F.col("t._row").alias("_row"),
+        F.col("t.TransactionID").alias("TransactionID"),
+        F.col("t.SRC_TransactionID").alias("SRC_TransactionID"),
+        F.col("t.datasource").alias("datasource"),
+    ).agg(*flags)
+    # rule names are in ascending order, so the array is already sorted
+    reasons = F.array_compact(F.array(*[F.when(F.col(r), F.lit(r)) for r in sorted(TRANSACTION_RULES)]))
+    return per_row.select("TransactionID", "SRC_TransactionID", "datasource", reasons.alias("reasons"))
 
 
 # ------------------------------------------------------------------ history views
