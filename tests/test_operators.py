@@ -62,7 +62,10 @@ def _nodes(spark, rows):
 
 def test_tree_walk_edge_cases(spark):
     d = dt.date(2024, 1, 1)
-    t = lambda v: ("en", v)
+
+    def t(v):
+        return ("en", v)
+
     nodes = _nodes(
         spark,
         [
