@@ -634,3 +634,17 @@ def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     feeds = {name: _src(spark, source_dir, name) for name in LANDED_TABLES}
     wh = Warehouse.fresh(spark, "warehouse")
     return warehouse.build(wh, feeds, REGISTRY_STATE, REGISTRY_CITY)
+
+
+def claims_by_status_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claims and amounts per hospital, status and claim month, for denial trend monitoring."""
+    latest = reports.latest_claims(_tagged_claims(spark, source_dir), [F.col("source_file")])
+    return reports.claims_by_status_month(latest)
+
+
+def encounter_transaction_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean billing lines whose encounter is not a current encounter of the same hospital."""
+    wh = Warehouse.fresh(spark, "encounter-orphans")
+    tx = build_silver_transactions(spark, source_dir, wh)
+    enc = build_silver_encounters(spark, source_dir, wh)
+    return reports.encounter_orphans(_current_clean(tx), enc)

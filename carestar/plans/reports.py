@@ -542,3 +542,35 @@ def top_codes_per_source(fact: DataFrame, k: int = 20) -> DataFrame:
     )
     w = Window.partitionBy("datasource").orderBy(F.col("lines").desc(), F.col("ICDCode").asc())
     return counts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")
+
+
+def claims_by_status_month(latest: DataFrame) -> DataFrame:
+    """Claims, billed and paid amounts per hospital tag, status and claim month (latest row per claim)."""
+    from carestar.functions.columns import month_start, parse_date, parse_decimal
+
+    return latest.groupBy(
+        "datasource", "ClaimStatus", month_start(parse_date("ClaimDate")).alias("claim_month")
+    ).agg(
+        F.count(F.lit(1)).alias("claims"),
+        F.sum(parse_decimal("ClaimAmount")).alias("billed"),
+        F.sum(parse_decimal("PaidAmount")).alias("paid"),
+    )
+
+
+def encounter_orphans(current_clean_tx: DataFrame, silver_encounters: DataFrame) -> DataFrame:
+    """Per hospital: clean billing lines whose encounter has no current encounter row.
+
+    Encounters are matched on the source encounter id and hospital; the encounter side is
+    reduced to distinct (id, hospital) pairs before the anti join.
+    """
+    known = (
+        silver_encounters.where(F.col("is_current") & F.col("SRC_EncounterID").isNotNull())
+        .select(F.col("SRC_EncounterID").alias("EncounterID"), "datasource")
+        .distinct()
+    )
+    orphans = current_clean_tx.join(known, ["EncounterID", "datasource"], "left_anti")
+    return orphans.groupBy("datasource").agg(
+        F.count(F.lit(1)).alias("orphan_lines"),
+        F.count_distinct("EncounterID").alias("orphan_encounters"),
+        F.sum("Amount").alias("charges"),
+    )
