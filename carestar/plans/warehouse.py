@@ -2,7 +2,9 @@
 
 One run per extract date, in ascending order. Each run lands that extract's hospital
 files (and logs each load once), refreshes the code sets and the full-refresh tables,
-applies the extract to every history table, and replaces each gold table whole. Every
+applies the extract to every history table, and replaces each gold table whole. Silver
+entities do not depend on each other, so their loads are submitted concurrently (as are
+the gold tables); Spark runs the jobs side by side on the cluster. Every
 step is restartable (history loads skip extracts already applied, log rows already
 written are not written again), so running the same input twice leaves every table as it
 was, apart from refresh stamps.
@@ -11,6 +13,7 @@ was, apart from refresh stamps.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +23,9 @@ from carestar.operators.audit import log_rows
 from carestar.plans import bronze, gold, silver
 from carestar.sources.warehouse import Warehouse
 
+SILVER_TABLES = (
+    "patients", "encounters", "transactions", "cptcodes", "npi_extract", "icd_codes", "providers", "departments",
+)
 GOLD_TABLES = (
     "dim_patient", "dim_provider", "dim_department", "dim_cpt_code", "dim_icd", "dim_npi", "fact_transactions",
 )
@@ -39,9 +45,32 @@ def _log_new_loads(wh: Warehouse, groups: DataFrame, as_of) -> None:
         wh.append("audit", "load_logs", log_rows(log, fresh, as_of))
 
 
-def run_extract(wh: Warehouse, feeds: dict[str, DataFrame], day: dt.date, state: str, city: str) -> None:
+def code_sets(wh: Warehouse, feeds: dict[str, DataFrame], state: str, city: str) -> tuple[DataFrame, DataFrame]:
+    """Diagnosis leaf rows and registry rows of every release, landed once.
+
+    Each release of the code tree and each registry extract is flattened on its own, so the
+    rows of all of them are computed in one pass and each run takes those up to its date.
+    """
+    leaves_path = wh.path("landing", "bronze", "icd_leaves_all")
+    bronze.icd_leaf_rows(feeds["icd_nodes"]).write.mode("overwrite").parquet(leaves_path)
+    npi_path = wh.path("landing", "bronze", "npi_rows_all")
+    bronze.npi_rows_all_extracts(feeds["npi_search"], feeds["npi_details"], state, city).write.mode(
+        "overwrite"
+    ).parquet(npi_path)
+    return wh.spark.read.parquet(leaves_path), wh.spark.read.parquet(npi_path)
+
+
+def run_extract(
+    wh: Warehouse,
+    feeds: dict[str, DataFrame],
+    day: dt.date,
+    state: str,
+    city: str,
+    sets: tuple[DataFrame, DataFrame] | None = None,
+) -> None:
     """One warehouse run for extract ``day``: bronze, then silver, then gold."""
     stamp = utc_midnight(F.lit(day).cast("date"))
+
     def at(name: str) -> DataFrame:
         return feeds[name].where(F.col("extract_date") == F.lit(day))
 
@@ -56,30 +85,52 @@ def run_extract(wh: Warehouse, feeds: dict[str, DataFrame], day: dt.date, state:
     _log_new_loads(wh, groups, stamp)
     bronze.land_claims(wh, feeds["claim_files"])
     cpt = bronze.land_cpt_codes(wh, _upto(feeds["cpt_feed"], day))
-    leaves = bronze.icd_leaf_rows(_upto(feeds["icd_nodes"], day))
-    npi = _upto(bronze.npi_rows_all_extracts(feeds["npi_search"], feeds["npi_details"], state, city), day)
-    # silver
-    patients = silver.silver_patients(wh, _upto(feeds["emr_patients_a"], day), _upto(feeds["emr_patients_b"], day), until=day)
-    silver.silver_encounters(wh, _upto(feeds["emr_encounters"], day), until=day)
-    transactions = silver.silver_transactions(wh, _upto(feeds["emr_transactions"], day), until=day)
-    providers = silver.silver_providers(wh, feeds["emr_providers"])
-    departments = silver.silver_departments(wh, feeds["emr_departments"])
-    cpt_table = silver.silver_cpt_codes(wh, cpt, until=day)
-    icd_table = silver.silver_icd_codes(wh, leaves, until=day)
-    npi_table = silver.silver_npi_extract(wh, npi, until=day)
+    all_leaves, all_npi = sets if sets is not None else code_sets(wh, feeds, state, city)
+    leaves = _upto(all_leaves, day)
+    leaves.write.mode("overwrite").parquet(wh.path("landing", "bronze", "icd_codes"))
+    npi = _upto(all_npi, day)
+    # silver: the entities are independent, so their loads run as concurrent Spark jobs
+    loads = {
+        "patients": lambda: silver.silver_patients(
+            wh, _upto(feeds["emr_patients_a"], day), _upto(feeds["emr_patients_b"], day), until=day
+        ),
+        "encounters": lambda: silver.silver_encounters(wh, _upto(feeds["emr_encounters"], day), until=day),
+        "transactions": lambda: silver.silver_transactions(wh, _upto(feeds["emr_transactions"], day), until=day),
+        "providers": lambda: silver.silver_providers(wh, feeds["emr_providers"]),
+        "departments": lambda: silver.silver_departments(wh, feeds["emr_departments"]),
+        "cpt": lambda: silver.silver_cpt_codes(wh, cpt, until=day),
+        "icd": lambda: silver.silver_icd_codes(wh, leaves, until=day),
+        "npi": lambda: silver.silver_npi_extract(wh, npi, until=day),
+    }
+    t = _concurrently(loads)
     # gold, each table replaced whole
-    gold.publish_gold(wh, "dim_patient", gold.dim_patient(patients))
-    gold.publish_gold(wh, "dim_provider", gold.dim_provider(providers))
-    gold.publish_gold(wh, "dim_department", gold.dim_department(departments))
-    gold.publish_gold(wh, "dim_cpt_code", gold.dim_cpt_code(cpt_table, stamp))
-    gold.publish_gold(wh, "dim_icd", gold.dim_icd(icd_table, stamp))
-    gold.publish_gold(wh, "dim_npi", gold.dim_npi(npi_table, stamp))
-    gold.publish_gold(wh, "fact_transactions", gold.fact_transactions(transactions, stamp))
+    _concurrently(
+        {
+            "dim_patient": lambda: gold.publish_gold(wh, "dim_patient", gold.dim_patient(t["patients"])),
+            "dim_provider": lambda: gold.publish_gold(wh, "dim_provider", gold.dim_provider(t["providers"])),
+            "dim_department": lambda: gold.publish_gold(wh, "dim_department", gold.dim_department(t["departments"])),
+            "dim_cpt_code": lambda: gold.publish_gold(wh, "dim_cpt_code", gold.dim_cpt_code(t["cpt"], stamp)),
+            "dim_icd": lambda: gold.publish_gold(wh, "dim_icd", gold.dim_icd(t["icd"], stamp)),
+            "dim_npi": lambda: gold.publish_gold(wh, "dim_npi", gold.dim_npi(t["npi"], stamp)),
+            "fact_transactions": lambda: gold.publish_gold(
+                wh, "fact_transactions", gold.fact_transactions(t["transactions"], stamp)
+            ),
+        }
+    )
 
 
+def _concurrently(steps: dict, workers: int = 4) -> dict:
+    """Run independent steps (each submits its own Spark jobs) from a few threads."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {name: pool.submit(step) for name, step in steps.items()}
+        return {name: f.result() for name, f in futures.items()}
+
 def build(wh: Warehouse, feeds: dict[str, DataFrame], state: str, city: str) -> DataFrame:
     """Run every extract in ascending order; return the gold row counts after the last one."""
     wh.ensure_all_schemas()
+    # create the silver tables up front, so concurrent loads never race to create them
+    for name in SILVER_TABLES:
+        _ensure_silver(wh, name)
     if not wh.exists("audit", "load_logs"):
         wh.publish("audit", "load_logs", feeds["load_logs"])
     days = sorted(
@@ -91,11 +142,28 @@ def build(wh: Warehouse, feeds: dict[str, DataFrame], state: str, city: str) ->
         | set(silver.extract_dates(feeds["icd_nodes"]))
         | set(silver.extract_dates(feeds["npi_search"]))
     )
+    sets = code_sets(wh, feeds, state, city)
     for day in days:
-        run_extract(wh, feeds, day, state, city)
+        run_extract(wh, feeds, day, state, city, sets)
     return gold_counts(wh)
 
 
+def _ensure_silver(wh: Warehouse, name: str) -> None:
+    from carestar.plans import specs
+
+    ddl, key = {
+        "patients": (specs.PATIENTS_DDL, specs.PATIENTS_HISTORY.key),
+        "encounters": (specs.ENCOUNTERS_DDL, specs.ENCOUNTERS_HISTORY.key),
+        "transactions": (specs.TRANSACTIONS_DDL, specs.TRANSACTIONS_HISTORY.key),
+        "cptcodes": (specs.CPT_DDL, specs.CPT_HISTORY.key),
+        "npi_extract": (specs.NPI_DDL, specs.NPI_HISTORY.key),
+        "icd_codes": (specs.ICD_DDL, None),
+        "providers": (specs.PROVIDERS_DDL, None),
+        "departments": (specs.DEPARTMENTS_DDL, None),
+    }[name]
+    wh.ensure_table("silver", name, specs.schema(ddl), bucket_key=key)
+
+
 def gold_counts(wh: Warehouse) -> DataFrame:
     parts = [
         wh.read("gold", t).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(t).alias("table_name"), "row_count")
