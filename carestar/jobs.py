@@ -354,17 +354,21 @@ def late_arriving_transactions(spark: SparkSession, source_dir: str) -> DataFram
 
 def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current and quarantined rows per silver entity and hospital after a full load."""
+    from carestar.plans.warehouse import concurrently
+
     wh = Warehouse.fresh(spark, "quarantine-summary")
-    return reports.quarantine_summary(
+    wh.ensure_all_schemas()
+    tables = concurrently(
         {
-            "patients": build_silver_patients(spark, source_dir, wh),
-            "encounters": build_silver_encounters(spark, source_dir, wh),
-            "transactions": build_silver_transactions(spark, source_dir, wh),
-            "providers": build_silver_providers(spark, source_dir, wh),
-            "departments": build_silver_departments(spark, source_dir, wh),
-            "cpt_codes": build_silver_cpt(spark, source_dir, wh).drop("datasource"),
+            "patients": lambda: build_silver_patients(spark, source_dir, wh),
+            "encounters": lambda: build_silver_encounters(spark, source_dir, wh),
+            "transactions": lambda: build_silver_transactions(spark, source_dir, wh),
+            "providers": lambda: build_silver_providers(spark, source_dir, wh),
+            "departments": lambda: build_silver_departments(spark, source_dir, wh),
+            "cpt_codes": lambda: build_silver_cpt(spark, source_dir, wh),
         }
     )
+    return reports.quarantine_summary(tables)
 
 
 def transaction_quarantine_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -540,15 +544,23 @@ def monthly_encounter_volume(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _star(spark, source_dir, purpose) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The fact and five dimensions, built side by side as concurrent Spark jobs."""
+    from carestar.plans.warehouse import concurrently
+
     wh = Warehouse.fresh(spark, purpose)
-    dims = {
-        "dim_patient": build_dim_patient(spark, source_dir, wh),
-        "dim_provider": build_dim_provider(spark, source_dir, wh),
-        "dim_department": build_dim_department(spark, source_dir, wh),
-        "dim_cpt_code": build_dim_cpt_code(spark, source_dir, wh),
-        "dim_icd": build_dim_icd(spark, source_dir, wh),
-    }
-    return build_fact(spark, source_dir, wh), dims
+    wh.ensure_all_schemas()
+    built = concurrently(
+        {
+            "dim_patient": lambda: build_dim_patient(spark, source_dir, wh),
+            "dim_provider": lambda: build_dim_provider(spark, source_dir, wh),
+            "dim_department": lambda: build_dim_department(spark, source_dir, wh),
+            "dim_cpt_code": lambda: build_dim_cpt_code(spark, source_dir, wh),
+            "dim_icd": lambda: build_dim_icd(spark, source_dir, wh),
+            "fact": lambda: build_fact(spark, source_dir, wh),
+        }
+    )
+    fact = built.pop("fact")
+    return fact, built
 
 
 def fact_wide(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -102,9 +102,9 @@ def run_extract(
         "icd": lambda: silver.silver_icd_codes(wh, leaves, until=day),
         "npi": lambda: silver.silver_npi_extract(wh, npi, until=day),
     }
-    t = _concurrently(loads)
+    t = concurrently(loads)
     # gold, each table replaced whole
-    _concurrently(
+    concurrently(
         {
             "dim_patient": lambda: gold.publish_gold(wh, "dim_patient", gold.dim_patient(t["patients"])),
             "dim_provider": lambda: gold.publish_gold(wh, "dim_provider", gold.dim_provider(t["providers"])),
@@ -119,7 +119,7 @@ def run_extract(
     )
 
 
-def _concurrently(steps: dict, workers: int = 4) -> dict:
+def concurrently(steps: dict, workers: int = 4) -> dict:
     """Run independent steps (each submits its own Spark jobs) from a few threads."""
     with ThreadPoolExecutor(max_workers=workers) as pool:
         futures = {name: pool.submit(step) for name, step in steps.items()}
