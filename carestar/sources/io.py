@@ -56,3 +56,14 @@ def unify_schemas(old: StructType, new: DataFrame) -> DataFrame:
 def union_all(frames: list[DataFrame]) -> DataFrame:
     """Bag union by column name."""
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def as_view(df: DataFrame, name: str) -> DataFrame:
+    """Expose a frame to SQL under ``name`` for this session; returns the frame."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
+def read_table(spark: SparkSession, name: str) -> DataFrame:
+    """A whole catalog table."""
+    return spark.table(name)

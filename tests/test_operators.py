@@ -162,3 +162,22 @@ def test_evolving_schema_adds_and_keeps_columns(spark):
     out = wh.publish_evolving("bronze", "claims", spark.createDataFrame([("2", "n")], "ClaimID string, New string"))
     assert set(out.columns) == {"ClaimID", "Old", "New"}
     assert out.collect()[0].Old is None
+
+
+def test_csv_glob_with_reordered_headers_raises(spark, tmp_path):
+    from carestar.sources.io import read_csv
+
+    # two small CSV files made up for the test, same columns in different order
+    (tmp_path / "a.csv").write_text("ClaimID,PatientID\nC1,P1\n")
+    (tmp_path / "b.csv").write_text("PatientID,ClaimID\nP2,C2\n")
+    good = read_csv(spark, str(tmp_path / "a.csv"))
+    assert good.columns == ["ClaimID", "PatientID"] and good.count() == 1
+    with pytest.raises(Exception):
+        read_csv(spark, str(tmp_path / "*.csv")).collect()
+
+
+def test_view_helper_exposes_frame_to_sql(spark):
+    from carestar.sources.io import as_view
+
+    as_view(spark.range(4), "carestar_test_view")
+    assert spark.sql("SELECT COUNT(*) AS n FROM carestar_test_view").collect()[0].n == 4
