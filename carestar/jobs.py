@@ -498,9 +498,20 @@ def _current_clean(table: DataFrame) -> DataFrame:
     return table.where(F.col("is_current") & ~F.col("is_quarantined"))
 
 
+def _fact_and(spark, source_dir, purpose, dim_builder) -> tuple[DataFrame, DataFrame]:
+    """The fact and one dimension, built side by side as concurrent Spark jobs."""
+    from carestar.plans.warehouse import concurrently
+
+    wh = Warehouse.fresh(spark, purpose)
+    wh.ensure_all_schemas()
+    built = concurrently(
+        {"fact": lambda: build_fact(spark, source_dir, wh), "dim": lambda: dim_builder(spark, source_dir, wh)}
+    )
+    return built["fact"], built["dim"]
+
+
 def revenue_by_department_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh = Warehouse.fresh(spark, "revenue")
-    return reports.revenue_by_department_month(build_fact(spark, source_dir, wh), build_dim_department(spark, source_dir, wh))
+    return reports.revenue_by_department_month(*_fact_and(spark, source_dir, "revenue", build_dim_department))
 
 
 def payer_mix(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -514,23 +525,19 @@ def collection_rate_by_payor(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_procedures_per_department(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh = Warehouse.fresh(spark, "top-procedures")
-    return reports.top_procedures_per_department(build_fact(spark, source_dir, wh), build_dim_cpt_code(spark, source_dir, wh))
+    return reports.top_procedures_per_department(*_fact_and(spark, source_dir, "top-procedures", build_dim_cpt_code))
 
 
 def diagnosis_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh = Warehouse.fresh(spark, "diagnosis-frequency")
-    return reports.diagnosis_frequency(build_fact(spark, source_dir, wh), build_dim_icd(spark, source_dir, wh))
+    return reports.diagnosis_frequency(*_fact_and(spark, source_dir, "diagnosis-frequency", build_dim_icd))
 
 
 def provider_productivity(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh = Warehouse.fresh(spark, "provider-productivity")
-    return reports.provider_productivity(build_fact(spark, source_dir, wh), build_dim_provider(spark, source_dir, wh))
+    return reports.provider_productivity(*_fact_and(spark, source_dir, "provider-productivity", build_dim_provider))
 
 
 def patient_visit_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh = Warehouse.fresh(spark, "visit-summary")
-    return reports.patient_visit_summary(build_fact(spark, source_dir, wh), build_dim_patient(spark, source_dir, wh))
+    return reports.patient_visit_summary(*_fact_and(spark, source_dir, "visit-summary", build_dim_patient))
 
 
 def readmissions_30_day(spark: SparkSession, source_dir: str) -> DataFrame:
