@@ -22,6 +22,10 @@ from carestar.plans import specs
 from carestar.sources.warehouse import Warehouse
 
 
+# table property naming the newest extract a history table reflects
+APPLIED_PROPERTY = "carestar.applied_through"
+
+
 def extract_dates(extracts: DataFrame, column: str = "extract_date") -> list[dt.date]:
     """The distinct extract dates present, ascending (a handful of values per feed)."""
     rows = extracts.select(column).where(F.col(column).isNotNull()).distinct().collect()
@@ -62,10 +66,13 @@ def load_history(
     filtered by date (pushed down to the scan), applied with :func:`apply_batch`, and
     published atomically; the next extract reads the published table back, so each step's
     plan starts from files. The table is bucketed by its key: the join of its current rows
-    with an extract shuffles only the extract, never the table.
+    with an extract shuffles only the extract, never the table. The newest applied extract
+    is kept as a table property, so a restart needs no scan; without it, the latest stamp
+    in the table tells the same.
     """
     current = wh.ensure_table("silver", table, specs.schema(ddl), bucket_key=spec.key)
-    done = last_applied(current, spec, stamp_type)
+    recorded = wh.get_property("silver", table, APPLIED_PROPERTY)
+    done = dt.date.fromisoformat(recorded) if recorded else last_applied(current, spec, stamp_type)
     for day in extract_dates(extracts):
         if until is not None and day > until:
             break
@@ -78,6 +85,9 @@ def load_history(
         else:
             nxt = apply_batch(current, batch, spec, _stamp_for(day, stamp_type))
         current = wh.publish("silver", table, nxt, specs.schema(ddl), bucket_key=spec.key)
+        # recorded after the swap: if a run stops in between, the extract is applied again,
+        # which changes nothing
+        wh.set_property("silver", table, APPLIED_PROPERTY, day.isoformat())
         done = day
     return current
 
@@ -108,6 +118,7 @@ def silver_cpt_codes(wh: Warehouse, cpt_bronze: DataFrame, reset: bool = False,
     if reset and wh.exists("silver", "cptcodes"):
         empty = wh.read("silver", "cptcodes").limit(0)
         wh.publish("silver", "cptcodes", empty, specs.schema(specs.CPT_DDL), bucket_key=specs.CPT_HISTORY.key)
+        wh.set_property("silver", "cptcodes", APPLIED_PROPERTY, "")
     return load_history(
         wh, "cptcodes", specs.CPT_DDL, specs.CPT_HISTORY, specs.conform_cpt(cpt_bronze), until=until
     )

@@ -173,6 +173,17 @@ class Warehouse:
             self.spark.catalog.createTable(name, path=path, source="parquet")
         return self.read(layer, table)
 
+    def set_property(self, layer: str, table: str, key: str, value: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name(layer, table)} SET TBLPROPERTIES ('{key}' = '{value}')")
+
+    def get_property(self, layer: str, table: str, key: str) -> str | None:
+        """A table property, or None when the table does not carry it."""
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(layer, table)}").collect()
+        for r in rows:
+            if r[0] == key:
+                return r[1]
+        return None
+
     def replace_keeping_schema(self, layer: str, table: str, df: DataFrame) -> DataFrame:
         """Full refresh of an existing table: rows are cast to its current schema."""
         return self.publish(layer, table, df, self.read(layer, table).schema)

@@ -164,3 +164,15 @@ def test_load_resumes_after_interrupted_write(spark, sf001):
     assert sorted(map(tuple, resumed.collect()), key=repr) == expected
     again = silver.silver_transactions(wh, tx)
     assert sorted(map(tuple, again.collect()), key=repr) == expected
+
+
+def test_cpt_reset_starts_history_over(spark, sf001):
+    from carestar.plans import bronze
+
+    feed = bronze.cpt_bronze(spark.read.parquet(f"{sf001}/cpt_feed.parquet"))
+    wh = Warehouse.fresh(spark, "test-cpt-reset")
+    kept = silver.silver_cpt_codes(wh, feed).count()
+    again = silver.silver_cpt_codes(wh, feed).count()
+    assert kept == again
+    reset = silver.silver_cpt_codes(wh, feed, reset=True)
+    assert reset.count() == kept
