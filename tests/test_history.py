@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from carestar.operators.history import HistorySpec, apply_batch, expire_changed, insert_unmatched, upsert
