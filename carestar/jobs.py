@@ -42,37 +42,45 @@ def _run_stamp(day: dt.date) -> Column:
 
 
 def build_silver_patients(spark, source_dir, wh) -> DataFrame:
+    """Silver patient history from both hospitals' extracts, in ``wh``."""
     return silver.silver_patients(
         wh, _src(spark, source_dir, "emr_patients_a"), _src(spark, source_dir, "emr_patients_b")
     )
 
 
 def build_silver_encounters(spark, source_dir, wh) -> DataFrame:
+    """Silver encounter history, in ``wh``."""
     return silver.silver_encounters(wh, _src(spark, source_dir, "emr_encounters"))
 
 
 def build_silver_transactions(spark, source_dir, wh) -> DataFrame:
+    """Silver transaction history, in ``wh``."""
     return silver.silver_transactions(wh, _src(spark, source_dir, "emr_transactions"))
 
 
 def build_silver_providers(spark, source_dir, wh) -> DataFrame:
+    """Silver providers (full refresh), in ``wh``."""
     return silver.silver_providers(wh, _src(spark, source_dir, "emr_providers"))
 
 
 def build_silver_departments(spark, source_dir, wh) -> DataFrame:
+    """Silver departments (full refresh), in ``wh``."""
     return silver.silver_departments(wh, _src(spark, source_dir, "emr_departments"))
 
 
 def build_silver_cpt(spark, source_dir, wh) -> DataFrame:
+    """Silver procedure code history, in ``wh``."""
     return silver.silver_cpt_codes(wh, bronze.cpt_bronze(_src(spark, source_dir, "cpt_feed")))
 
 
 def build_silver_icd(spark, source_dir, wh) -> DataFrame:
+    """Silver diagnosis codes (in-place upserts per release), in ``wh``."""
     leaves = bronze.icd_leaf_rows(_src(spark, source_dir, "icd_nodes"))
     return silver.silver_icd_codes(wh, leaves)
 
 
 def build_silver_npi(spark, source_dir, wh, state=REGISTRY_STATE, city=REGISTRY_CITY) -> DataFrame:
+    """Silver registry record history for one state and city, in ``wh``."""
     rows = bronze.npi_rows_all_extracts(
         _src(spark, source_dir, "npi_search"), _src(spark, source_dir, "npi_details"), state, city
     )
@@ -83,6 +91,7 @@ def build_silver_npi(spark, source_dir, wh, state=REGISTRY_STATE, city=REGISTRY_
 
 
 def build_fact(spark, source_dir, wh) -> DataFrame:
+    """Gold transaction fact, stamped with the newest extract's midnight, in ``wh``."""
     tx = _src(spark, source_dir, "emr_transactions")
     stamp = _run_stamp(_latest(tx))
     table = silver.silver_transactions(wh, tx)
@@ -90,32 +99,38 @@ def build_fact(spark, source_dir, wh) -> DataFrame:
 
 
 def build_dim_patient(spark, source_dir, wh) -> DataFrame:
+    """Gold patient dimension, in ``wh``."""
     return gold.publish_gold(wh, "dim_patient", gold.dim_patient(build_silver_patients(spark, source_dir, wh)))
 
 
 def build_dim_provider(spark, source_dir, wh) -> DataFrame:
+    """Gold provider dimension, in ``wh``."""
     return gold.publish_gold(wh, "dim_provider", gold.dim_provider(build_silver_providers(spark, source_dir, wh)))
 
 
 def build_dim_department(spark, source_dir, wh) -> DataFrame:
+    """Gold department dimension, in ``wh``."""
     return gold.publish_gold(
         wh, "dim_department", gold.dim_department(build_silver_departments(spark, source_dir, wh))
     )
 
 
 def build_dim_cpt_code(spark, source_dir, wh) -> DataFrame:
+    """Gold procedure code dimension, in ``wh``."""
     feed = _src(spark, source_dir, "cpt_feed")
     stamp = _run_stamp(_latest(feed))
     return gold.publish_gold(wh, "dim_cpt_code", gold.dim_cpt_code(build_silver_cpt(spark, source_dir, wh), stamp))
 
 
 def build_dim_icd(spark, source_dir, wh) -> DataFrame:
+    """Gold diagnosis code dimension, in ``wh``."""
     nodes = _src(spark, source_dir, "icd_nodes")
     stamp = _run_stamp(_latest(nodes))
     return gold.publish_gold(wh, "dim_icd", gold.dim_icd(build_silver_icd(spark, source_dir, wh), stamp))
 
 
 def build_dim_npi(spark, source_dir, wh) -> DataFrame:
+    """Gold registry dimension, in ``wh``."""
     search = _src(spark, source_dir, "npi_search")
     stamp = _run_stamp(_latest(search))
     return gold.publish_gold(wh, "dim_npi", gold.dim_npi(build_silver_npi(spark, source_dir, wh), stamp))
@@ -172,34 +187,42 @@ def land_hospital_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def silver_patients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Patient history of both hospitals: conformed, flagged, type 2."""
     return build_silver_patients(spark, source_dir, Warehouse.fresh(spark, "silver-patients"))
 
 
 def silver_encounters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Encounter history of both hospitals: conformed, flagged, type 2."""
     return build_silver_encounters(spark, source_dir, Warehouse.fresh(spark, "silver-encounters"))
 
 
 def silver_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Billing line history of both hospitals: conformed, flagged, type 2."""
     return build_silver_transactions(spark, source_dir, Warehouse.fresh(spark, "silver-transactions"))
 
 
 def silver_providers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Provider table refreshed whole, 64-bit registry numbers, flagged."""
     return build_silver_providers(spark, source_dir, Warehouse.fresh(spark, "silver-providers"))
 
 
 def silver_departments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Department table refreshed whole, hospital-scoped keys, flagged."""
     return build_silver_departments(spark, source_dir, Warehouse.fresh(spark, "silver-departments"))
 
 
 def silver_cpt_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Procedure code history across monthly extracts."""
     return build_silver_cpt(spark, source_dir, Warehouse.fresh(spark, "silver-cpt"))
 
 
 def silver_icd_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per diagnosis code, descriptions updated in place per release."""
     return build_silver_icd(spark, source_dir, Warehouse.fresh(spark, "silver-icd"))
 
 
 def silver_npi_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Registry record history with date stamps."""
     return build_silver_npi(spark, source_dir, Warehouse.fresh(spark, "silver-npi"))
 
 
@@ -214,30 +237,37 @@ def unified_patients(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def gold_dim_patient(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current, clean patients of both hospitals."""
     return build_dim_patient(spark, source_dir, Warehouse.fresh(spark, "gold-patient"))
 
 
 def gold_dim_provider(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean providers with hospital-scoped department keys."""
     return build_dim_provider(spark, source_dir, Warehouse.fresh(spark, "gold-provider"))
 
 
 def gold_dim_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct clean departments."""
     return build_dim_department(spark, source_dir, Warehouse.fresh(spark, "gold-department"))
 
 
 def gold_dim_cpt_code(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current, clean procedure codes with a refresh stamp."""
     return build_dim_cpt_code(spark, source_dir, Warehouse.fresh(spark, "gold-cpt"))
 
 
 def gold_dim_icd(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct current diagnosis codes with a refresh stamp."""
     return build_dim_icd(spark, source_dir, Warehouse.fresh(spark, "gold-icd"))
 
 
 def gold_dim_npi(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current registry records with a refresh stamp."""
     return build_dim_npi(spark, source_dir, Warehouse.fresh(spark, "gold-npi"))
 
 
 def gold_fact_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current, clean billing lines with computed patient, provider and department keys."""
     return build_fact(spark, source_dir, Warehouse.fresh(spark, "gold-fact"))
 
 
@@ -245,11 +275,13 @@ def gold_fact_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def patient_version_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored versions per patient key, most first."""
     table = build_silver_patients(spark, source_dir, Warehouse.fresh(spark, "patient-versions"))
     return reports.patient_version_counts(table)
 
 
 def encounter_patient_id_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Non-NULL patient ids per source encounter id and hospital, most first."""
     table = build_silver_encounters(spark, source_dir, Warehouse.fresh(spark, "encounter-ids"))
     return reports.encounter_patient_id_counts(table)
 
@@ -390,6 +422,7 @@ def _before_newest(df: DataFrame) -> Column:
 
 
 def patient_change_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Columns changed by each new patient version."""
     table = build_silver_patients(spark, source_dir, Warehouse.fresh(spark, "patient-changes"))
     return reports.patient_change_history(table)
 
@@ -475,15 +508,18 @@ def _tagged_claims(spark, source_dir) -> DataFrame:
 
 
 def claim_resubmissions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claims submitted more than once and whether their status changed."""
     return reports.claim_resubmissions(_tagged_claims(spark, source_dir))
 
 
 def claim_denial_rate_by_payor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Denial rate per hospital and payer over the latest row of each claim."""
     latest = reports.latest_claims(_tagged_claims(spark, source_dir), [F.col("source_file")])
     return reports.claim_denial_rate(latest)
 
 
 def claims_transactions_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each claim's amount against the charges of its current clean lines."""
     from carestar.functions.columns import parse_decimal
 
     latest = reports.latest_claims(_tagged_claims(spark, source_dir), [parse_decimal("ClaimAmount")])
@@ -511,41 +547,50 @@ def _fact_and(spark, source_dir, purpose, dim_builder) -> tuple[DataFrame, DataF
 
 
 def revenue_by_department_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Charges and payments per department and service month."""
     return reports.revenue_by_department_month(*_fact_and(spark, source_dir, "revenue", build_dim_department))
 
 
 def payer_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of charges by line of business and hospital."""
     table = build_silver_transactions(spark, source_dir, Warehouse.fresh(spark, "payer-mix"))
     return reports.payer_mix(_current_clean(table))
 
 
 def collection_rate_by_payor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Paid versus charged per payer."""
     table = build_silver_transactions(spark, source_dir, Warehouse.fresh(spark, "collection-rate"))
     return reports.collection_rate_by_payor(_current_clean(table))
 
 
 def top_procedures_per_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten procedures with the highest charges per department."""
     return reports.top_procedures_per_department(*_fact_and(spark, source_dir, "top-procedures", build_dim_cpt_code))
 
 
 def diagnosis_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Billing lines and patients per diagnosis code."""
     return reports.diagnosis_frequency(*_fact_and(spark, source_dir, "diagnosis-frequency", build_dim_icd))
 
 
 def provider_productivity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, encounters and charges per provider and month."""
     return reports.provider_productivity(*_fact_and(spark, source_dir, "provider-productivity", build_dim_provider))
 
 
 def patient_visit_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One summary row per patient of the fact."""
     return reports.patient_visit_summary(*_fact_and(spark, source_dir, "visit-summary", build_dim_patient))
 
 
 def readmissions_30_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Inpatient stays followed by another within 30 days."""
     table = build_silver_encounters(spark, source_dir, Warehouse.fresh(spark, "readmissions"))
     return reports.readmissions(_current_clean(table))
 
 
 def monthly_encounter_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Encounters and patients per hospital, month and encounter type."""
     table = build_silver_encounters(spark, source_dir, Warehouse.fresh(spark, "encounter-volume"))
     return reports.monthly_encounter_volume(_current_clean(table))
 
@@ -571,11 +616,13 @@ def _star(spark, source_dir, purpose) -> tuple[DataFrame, dict[str, DataFrame]]:
 
 
 def fact_wide(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact with one attribute from each dimension, one row per fact row."""
     fact, dims = _star(spark, source_dir, "fact-wide")
     return reports.fact_wide(fact, dims)
 
 
 def fact_orphan_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows whose foreign key finds no dimension row, per link."""
     fact, dims = _star(spark, source_dir, "orphan-keys")
     return reports.fact_orphan_keys(fact, dims)
 
@@ -596,6 +643,7 @@ def approx_distinct_patients_by_payor(spark: SparkSession, source_dir: str) -> D
 
 
 def approx_charge_quantiles_by_procedure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median and 90th percentile charge per procedure (quantile sketch)."""
     fact = build_fact(spark, source_dir, Warehouse.fresh(spark, "charge-quantiles"))
     return reports.approx_charge_quantiles(fact)
 
@@ -603,11 +651,13 @@ def approx_charge_quantiles_by_procedure(spark: SparkSession, source_dir: str) -
 def sample_transactions_for_audit(
     spark: SparkSession, source_dir: str, fraction: float = 0.01, seed: int = 42
 ) -> DataFrame:
+    """Seeded, partition-independent random sample of clean billing lines."""
     fact = build_fact(spark, source_dir, Warehouse.fresh(spark, "audit-sample"))
     return reports.sample_rows(fact, fraction, seed, ["TransactionID", "datasource"])
 
 
 def approx_top_diagnoses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 most frequent diagnosis codes per hospital with exact counts."""
     fact = build_fact(spark, source_dir, Warehouse.fresh(spark, "top-diagnoses"))
     return reports.top_codes_per_source(fact, 20)
 
@@ -616,16 +666,19 @@ def approx_top_diagnoses(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cross_hospital_patient_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of hos-a and hos-b patients sharing SSN and birth date."""
     dim = build_dim_patient(spark, source_dir, Warehouse.fresh(spark, "patient-matches"))
     return matching.cross_hospital_pairs(dim)
 
 
 def patient_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Patient keys grouped into one cluster per person."""
     dim = build_dim_patient(spark, source_dir, Warehouse.fresh(spark, "identity-clusters"))
     return matching.identity_clusters(dim)
 
 
 def provider_registry_match(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each provider's registry number checked against its latest detail response."""
     providers = build_silver_providers(spark, source_dir, Warehouse.fresh(spark, "registry-match"))
     return matching.registry_match(providers, _src(spark, source_dir, "npi_details"))
 
