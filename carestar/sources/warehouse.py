@@ -160,10 +160,18 @@ class Warehouse:
             rows.write.parquet(path)
         name = self.name(layer, table)
         if self.exists(layer, table):
-            old = self.spark.table(name).schema
-            if schema is None and [f.simpleString() for f in old.fields] != [
-                f.simpleString() for f in rows.schema.fields
-            ]:
+            old = [f.simpleString() for f in self.spark.table(name).schema.fields]
+            new = [f.simpleString() for f in rows.schema.fields]
+            if schema is None and old != new and new[: len(old)] == old:
+                # the new version only adds columns: widen the table first (old files read
+                # them as NULL), then swap, so readers never miss the table
+                added = ", ".join(
+                    f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[len(old):]
+                )
+                self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({added})")
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+                self.spark.catalog.refreshTable(name)
+            elif schema is None and old != new:
                 self.spark.sql(f"DROP TABLE {name}")
                 self.spark.catalog.createTable(name, path=path, source="parquet")
             else:
