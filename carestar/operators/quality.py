@@ -36,6 +36,7 @@ def publishable(
 
 
 def distinct_rows(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Whole-row distinct after projecting ``columns``."""
     return df.select(columns).distinct()
 
 

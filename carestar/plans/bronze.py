@@ -52,6 +52,7 @@ def cpt_bronze(cpt_feed: DataFrame) -> DataFrame:
 
 
 def land_cpt_codes(wh: Warehouse, cpt_feed: DataFrame) -> DataFrame:
+    """Overwrite the bronze procedure code folder; return its rows."""
     rows = cpt_bronze(cpt_feed)
     path = wh.path("landing", "bronze", "cpt_codes")
     land_parquet(rows, path)
@@ -73,6 +74,7 @@ def icd_leaf_rows(icd_nodes: DataFrame) -> DataFrame:
 
 
 def land_icd_codes(wh: Warehouse, icd_nodes: DataFrame) -> DataFrame:
+    """Overwrite the bronze diagnosis code folder with every release's leaves; return them."""
     path = wh.path("landing", "bronze", "icd_codes")
     land_parquet(icd_leaf_rows(icd_nodes), path)
     return wh.spark.read.parquet(path)
@@ -86,6 +88,7 @@ def npi_rows(
     extract: dt.date,
     as_of: Column,
 ) -> DataFrame:
+    """Bronze registry rows of one extract for a state and city, stamped ``as_of``."""
     return registry_extract(search, details, state, city, extract, as_of)
 
 

@@ -24,6 +24,7 @@ OTHER_PROVIDER_PREFIX = "H2-"
 
 
 def dim_patient(silver_patients: DataFrame) -> DataFrame:
+    """Current, clean patient versions under lower-case names; SSN kept as stored."""
     rows = publishable(silver_patients, "is_current", "is_quarantined")
     return rows.select(
         F.col("Patient_Key").alias("patient_key"),
@@ -41,6 +42,7 @@ def dim_patient(silver_patients: DataFrame) -> DataFrame:
 
 
 def dim_provider(silver_providers: DataFrame) -> DataFrame:
+    """Clean providers with hospital-scoped department keys; specialisation dropped."""
     rows = publishable(silver_providers, None, "is_quarantined")
     return rows.select(
         "ProviderID",
@@ -53,11 +55,13 @@ def dim_provider(silver_providers: DataFrame) -> DataFrame:
 
 
 def dim_department(silver_departments: DataFrame) -> DataFrame:
+    """Distinct clean departments."""
     rows = publishable(silver_departments, None, "is_quarantined")
     return rows.select("Dept_Id", "SRC_Dept_Id", "Name", "datasource").distinct()
 
 
 def dim_cpt_code(silver_cpt: DataFrame, as_of: Column) -> DataFrame:
+    """Current, clean procedure codes with ``refreshed_at``."""
     rows = publishable(silver_cpt, "is_current", "is_quarantined")
     return rows.select(
         "cpt_codes",
@@ -69,6 +73,7 @@ def dim_cpt_code(silver_cpt: DataFrame, as_of: Column) -> DataFrame:
 
 
 def dim_icd(silver_icd: DataFrame, as_of: Column) -> DataFrame:
+    """Distinct current diagnosis codes with ``refreshed_at``."""
     rows = publishable(silver_icd, "is_current_flag", None)
     return (
         rows.select("icd_code", "icd_code_type", "code_description")
@@ -78,6 +83,7 @@ def dim_icd(silver_icd: DataFrame, as_of: Column) -> DataFrame:
 
 
 def dim_npi(silver_npi: DataFrame, as_of: Column) -> DataFrame:
+    """Current registry records with ``refreshed_at``."""
     rows = publishable(silver_npi, "is_current_flag", None)
     return rows.select(
         "npi_id",

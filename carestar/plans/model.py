@@ -29,6 +29,7 @@ def held_out(claim_id: Column, folds: int = 5) -> Column:
 
 
 def label(status: Column) -> Column:
+    """1 for a denied claim, 0 for a paid or partly paid one, NULL otherwise."""
     return (
         F.when(status == "Denied", F.lit(1.0))
         .when(status.isin("Paid", "Partially Paid"), F.lit(0.0))
@@ -53,6 +54,7 @@ def claim_features(claims: DataFrame) -> DataFrame:
 
 
 def pipeline(reg: float = 0.01) -> Pipeline:
+    """Indexers, one-hot encoder, assembler and a regularised logistic regression."""
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL
     ]

@@ -189,6 +189,7 @@ def patient_change_history(silver_patients: DataFrame) -> DataFrame:
 
 
 def in_force(table: DataFrame, instant: Column, inserted: str, modified: str, current: str) -> DataFrame:
+    """Rows of a history table in force at ``instant``."""
     return table.where(
         (F.col(inserted) <= instant) & (F.col(current) | (F.col(modified) > instant))
     )
@@ -251,6 +252,7 @@ def latest_claims(claims: DataFrame, tiebreak: list[Column]) -> DataFrame:
 
 
 def claim_resubmissions(claims: DataFrame) -> DataFrame:
+    """Claims with more than one row: submissions, files and distinct statuses."""
     statuses = F.array_sort(F.collect_set("ClaimStatus"))
     return (
         claims.where(F.col("ClaimID").isNotNull())
@@ -266,6 +268,7 @@ def claim_resubmissions(claims: DataFrame) -> DataFrame:
 
 
 def claim_denial_rate(latest: DataFrame) -> DataFrame:
+    """Claims, denials and denial rate per hospital tag and payer."""
     return latest.groupBy("datasource", "PayorID").agg(
         F.count(F.lit(1)).alias("claims"),
         F.count_if(F.col("ClaimStatus") == "Denied").alias("denied"),
@@ -301,6 +304,7 @@ def claims_reconciliation(latest_claims_df: DataFrame, fact: DataFrame) -> DataF
 
 
 def revenue_by_department_month(fact: DataFrame, dim_department: DataFrame) -> DataFrame:
+    """Charges, payments and lines per department and service month, with the name."""
     from carestar.functions.columns import month_start
 
     agg = fact.groupBy("FK_DeptID", month_start("ServiceDate").alias("service_month")).agg(
@@ -313,6 +317,7 @@ def revenue_by_department_month(fact: DataFrame, dim_department: DataFrame) -> D
 
 
 def payer_mix(current_clean_tx: DataFrame) -> DataFrame:
+    """Charges, share of the hospital's charges and lines per line of business."""
     from pyspark.sql import Window
 
     agg = current_clean_tx.groupBy("datasource", "LineOfBusiness").agg(
@@ -323,6 +328,7 @@ def payer_mix(current_clean_tx: DataFrame) -> DataFrame:
 
 
 def collection_rate_by_payor(current_clean_tx: DataFrame) -> DataFrame:
+    """Charged, paid, collection rate and unpaid lines per payer (adjustments left out)."""
     rows = current_clean_tx.where(~F.col("AmountType").eqNullSafe(F.lit("Adjustment")))
     agg = rows.groupBy("PayorID").agg(
         F.sum("Amount").alias("charged"),
@@ -353,6 +359,7 @@ def receivables_aging(open_lines: DataFrame, day) -> DataFrame:
 
 
 def top_procedures_per_department(fact: DataFrame, dim_cpt: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` procedures with the highest charges per department, with descriptions."""
     from pyspark.sql import Window
 
     sums = fact.where(F.col("ProcedureCode").isNotNull()).groupBy("FK_DeptID", "ProcedureCode").agg(
@@ -367,6 +374,7 @@ def top_procedures_per_department(fact: DataFrame, dim_cpt: DataFrame, k: int =
 
 
 def diagnosis_frequency(fact: DataFrame, dim_icd: DataFrame) -> DataFrame:
+    """Lines and distinct patients per normalised diagnosis code, with its description."""
     code = F.upper(F.trim(F.col("ICDCode")))
     agg = fact.groupBy(code.alias("icd_code")).agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("FK_PatientID").alias("patients")
@@ -376,6 +384,7 @@ def diagnosis_frequency(fact: DataFrame, dim_icd: DataFrame) -> DataFrame:
 
 
 def provider_productivity(fact: DataFrame, dim_provider: DataFrame) -> DataFrame:
+    """Lines, distinct encounters and charges per provider and month, with the name."""
     from carestar.functions.columns import month_start
 
     enc = F.when(F.col("EncounterID").isNotNull(), F.struct("EncounterID", "datasource"))
@@ -393,6 +402,7 @@ def provider_productivity(fact: DataFrame, dim_provider: DataFrame) -> DataFrame
 
 
 def patient_visit_summary(fact: DataFrame, dim_patient: DataFrame) -> DataFrame:
+    """Per patient: encounters, first and last service, charges, payments, dimension presence."""
     agg = fact.where(F.col("FK_PatientID").isNotNull()).groupBy("FK_PatientID").agg(
         F.count_distinct("EncounterID").alias("encounters"),
         F.min("ServiceDate").alias("first_service"),
@@ -430,6 +440,7 @@ def readmissions(current_clean_encounters: DataFrame, window_days: int = 30) ->
 
 
 def monthly_encounter_volume(current_clean_encounters: DataFrame) -> DataFrame:
+    """Encounters and distinct patients per hospital, month and normalised type."""
     from carestar.functions.columns import month_start
 
     return current_clean_encounters.groupBy(
@@ -462,6 +473,7 @@ def fact_wide(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 
 
 def fact_orphan_keys(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Fact rows and distinct values whose foreign key has no dimension row, per link."""
     links = [
         ("FK_PatientID", F.col("FK_PatientID"), "dim_patient", "patient_key"),
         ("FK_ProviderID", F.col("FK_ProviderID"), "dim_provider", "ProviderID"),

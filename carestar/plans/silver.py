@@ -93,6 +93,7 @@ def load_history(
 
 
 def silver_patients(wh: Warehouse, patients_a: DataFrame, patients_b: DataFrame, until=None) -> DataFrame:
+    """Patient history from both hospitals' extracts (``until``: stop after that extract)."""
     return load_history(
         wh, "patients", specs.PATIENTS_DDL, specs.PATIENTS_HISTORY,
         specs.conform_patients(patients_a, patients_b), until=until,
@@ -100,6 +101,7 @@ def silver_patients(wh: Warehouse, patients_a: DataFrame, patients_b: DataFrame,
 
 
 def silver_encounters(wh: Warehouse, encounters: DataFrame, until=None) -> DataFrame:
+    """Encounter history (``until``: stop after that extract)."""
     return load_history(
         wh, "encounters", specs.ENCOUNTERS_DDL, specs.ENCOUNTERS_HISTORY,
         specs.conform_encounters(encounters), until=until,
@@ -107,6 +109,7 @@ def silver_encounters(wh: Warehouse, encounters: DataFrame, until=None) -> DataF
 
 
 def silver_transactions(wh: Warehouse, transactions: DataFrame, until=None) -> DataFrame:
+    """Billing line history (``until``: stop after that extract)."""
     return load_history(
         wh, "transactions", specs.TRANSACTIONS_DDL, specs.TRANSACTIONS_HISTORY,
         specs.conform_transactions(transactions), until=until,

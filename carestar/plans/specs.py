@@ -109,6 +109,7 @@ def schema(ddl: str) -> StructType:
 
 
 def columns_of(ddl: str) -> list[str]:
+    """Column names of a column list, in order."""
     return [f.name for f in schema(ddl).fields]
 
 

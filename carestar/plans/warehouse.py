@@ -165,6 +165,7 @@ def _ensure_silver(wh: Warehouse, name: str) -> None:
 
 
 def gold_counts(wh: Warehouse) -> DataFrame:
+    """Row count of every gold table."""
     parts = [
         wh.read("gold", t).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(t).alias("table_name"), "row_count")
         for t in GOLD_TABLES

@@ -29,6 +29,7 @@ def read_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet folder or file."""
     return spark.read.parquet(path)
 
 
@@ -43,6 +44,7 @@ def land_parquet(df: DataFrame, path: str) -> None:
 
 
 def append_parquet(df: DataFrame, path: str) -> None:
+    """Append rows to a Parquet folder."""
     df.write.mode("append").parquet(path)
 
 
