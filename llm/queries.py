@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from llm import packing, tokens
+from llm import packing, simhash, tokens
 
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -33,3 +33,9 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
 def piece_digests(pieces: DataFrame) -> DataFrame:
     """Packed pieces with a checksum in place of their ids."""
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fingerprint of every document and the group of near copies that it belongs to."""
+    groups = simhash.near_duplicates(read(spark, source_dir, "documents"), words=3, distance=3)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
