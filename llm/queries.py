@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from llm import packing, simhash, tokens
+from llm import packing, passages, simhash, tokens
 
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -39,3 +39,9 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fingerprint of every document and the group of near copies that it belongs to."""
     groups = simhash.near_duplicates(read(spark, source_dir, "documents"), words=3, distance=3)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with the lines cut out that an earlier document or place already has."""
+    docs = read(spark, source_dir, "documents").select("doc_id", "text")
+    return passages.drop_repeated_lines(docs, min_words=5)
