@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from llm import packing, passages, simhash, tokens
+from llm import mixing, packing, passages, simhash, tokens
 
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -45,3 +45,10 @@ def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame
     """Every document with the lines cut out that an earlier document or place already has."""
     docs = read(spark, source_dir, "documents").select("doc_id", "text")
     return passages.drop_repeated_lines(docs, min_words=5)
+
+
+def mixed_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passes over the documents of every source that even out the sources, none used over four times."""
+    docs = read(spark, source_dir, "documents")
+    counted = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("words"))
+    return mixing.mix_sources(counted, F.col("words"), repeats=4.0)
