@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from llm import mixing, packing, passages, simhash, tokens
+from llm import language, mixing, packing, passages, simhash, tokens
 
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -19,6 +19,19 @@ def vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def held_out() -> Column:
+    """Documents from whose labels nothing is learned: a third, by a checksum of their id."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of every document, learned from the labelled ones that are not held out."""
+    docs = read(spark, source_dir, "documents").select("doc_id", "text", "lang")
+    model = language.train(docs.where(~held_out()).select(F.col("doc_id").alias("key"), "lang", "text"))
+    found = language.identify(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
 def token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and which exceed 2048 tokens."""
     return tokens.count_tokens(read(spark, source_dir, "documents"), vocabulary(), limit=2048)
