@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from llm import language, mixing, packing, passages, simhash, tokens
+from llm import language, mixing, packing, passages, quality, simhash, tokens
 
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -32,6 +32,13 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labels that are not held out."""
+    labels = read(spark, source_dir, "labels").where(~held_out()).select("doc_id", F.col("quality").alias("y"))
+    found = quality.score_quality(read(spark, source_dir, "documents"), labels)
+    return found.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
 def token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and which exceed 2048 tokens."""
     return tokens.count_tokens(read(spark, source_dir, "documents"), vocabulary(), limit=2048)
