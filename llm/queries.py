@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from llm import language, mixing, packing, passages, quality, simhash, tokens
+from llm import embeddings, language, mixing, packing, passages, quality, simhash, tokens
 
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -72,3 +72,8 @@ def mixed_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = read(spark, source_dir, "documents")
     counted = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("words"))
     return mixing.mix_sources(counted, F.col("words"), repeats=4.0)
+
+
+def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Links of every embedding vector at a cosine of 0.95, and the group that they form."""
+    return embeddings.near_duplicates(read(spark, source_dir, "embeddings"), cosine=0.95)
