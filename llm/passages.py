@@ -1,7 +1,8 @@
-"""Repeated lines of a corpus, kept once."""
+"""Repeated lines and sentences of a corpus, kept once."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -14,12 +15,31 @@ from pyspark.sql import types as T
 from llm.graphs import durable
 
 
+SENTENCE_END = re.compile(r"(?<=[.!?]) ")
 
-def lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """Digest of every line of `min_words` words or more, letter case and spacing aside.
 
-    doc_id, version (a hash of the text that holds it), start and length in characters, digest.
+def units(text: str, line_words: int, sentence_words: int) -> Iterator[tuple[int, int, bytes]]:
+    """Start, length and digest of the lines of a text and of the sentences within longer lines.
+
+    Digests ignore letter case and spacing; units with fewer words are left out.
     """
+    at = 0
+    for line in text.split("\n"):
+        words = line.lower().split()
+        if len(words) >= line_words:
+            yield at, len(line), xxhash.xxh3_128_digest(" ".join(words))
+        sentences = SENTENCE_END.split(line) if len(words) > sentence_words else []
+        begin = at
+        for sentence in sentences if len(sentences) > 1 else []:
+            words = sentence.lower().split()
+            if len(words) >= sentence_words:
+                yield begin, len(sentence), xxhash.xxh3_128_digest(" ".join(words))
+            begin += len(sentence) + 1
+        at += len(line) + 1
+
+
+def digests(docs: DataFrame, line_words: int, sentence_words: int) -> DataFrame:
+    """The units of all texts: doc_id, version (a hash of the text), start, length, digest."""
     schema = T.StructType(
         [
             T.StructField("doc_id", docs.schema["doc_id"].dataType),
@@ -32,19 +52,10 @@ def lines(docs: DataFrame, min_words: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, starts, lengths, digests = [], [], [], []
-            for row, text in enumerate(batch.column(2).to_pylist()):
-                start = 0
-                for line in text.split("\n"):
-                    words = line.lower().split()
-                    if len(words) >= min_words:
-                        rows.append(row)
-                        starts.append(start)
-                        lengths.append(len(line))
-                        digests.append(xxhash.xxh3_128_digest(" ".join(words)))
-                    start += len(line) + 1
+            found = [(row, *unit) for row, text in enumerate(batch.column(2).to_pylist()) for unit in units(text, line_words, sentence_words)]
+            rows, starts, lengths, names = zip(*found, strict=True) if found else ((), (), (), ())
             owner = pa.array(rows, pa.int64())
-            columns = [batch.column(0).take(owner), batch.column(1).take(owner), pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), pa.array(digests, pa.binary())]
+            columns = [batch.column(0).take(owner), batch.column(1).take(owner), pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), pa.array(names, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     texts = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("version"), "text")
@@ -53,34 +64,40 @@ def lines(docs: DataFrame, min_words: int) -> DataFrame:
 
 @F.pandas_udf(T.StringType())
 def without(texts: pd.Series, starts: pd.Series, lengths: pd.Series) -> pd.Series:
-    """Texts without the given lines and the line ends behind them."""
+    """Texts without the given spans; each takes the space or line end behind it along."""
     found = []
     for text, begins, sizes in zip(texts, starts, lengths, strict=True):
         if text is None:
             found.append(None)
             continue
-        kept, at = [], 0
+        kept, at = "", 0
         for begin, size in zip(begins, sizes, strict=True):
-            kept.append(text[at:begin])
-            at = begin + size + 1
-        kept.append(text[at:])
-        text = "".join(kept)
-        found.append(text[:-1] if at > 0 and not kept[-1] and text.endswith("\n") else text)
+            if begin >= at:  # else it lies within the line before
+                end = begin + size
+                kept += text[at:begin]
+                alone = begin == 0 or text[begin - 1] == "\n" or text[end : end + 1] == " "
+                kept = kept if alone else kept.removesuffix(" ")
+                at = end + alone
+        if at >= len(text):
+            kept = kept.removesuffix("\n")
+        found.append(kept + text[at:])
     return pd.Series(found, dtype=object)
 
 
-def drop_repeated_lines(docs: DataFrame, min_words: int = 5, removed: str = "removed") -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, line_words: int = 5, sentence_words: int = 8, removed: str = "removed") -> DataFrame:
     """Keep the first occurrence of every line over all documents and cut out the others.
 
-    Lines are equal if they agree in all but letter case and spacing; those under `min_words`
-    words stay. The first is the one in the smallest doc_id, then the one nearest the start.
+    Lines are equal if they agree in all but letter case and spacing; those under `line_words`
+    words stay. A line that holds several sentences is a paragraph into which a passage may be
+    worked, so its sentences of `sentence_words` or more are treated likewise. The first is
+    the one in the smallest doc_id, then the one nearest the start.
 
     Returns the rows and columns of `docs` with `text` shortened and a column named by
-    `removed` with the place of each line cut out, in characters of the original text (null
+    `removed` with the place of each unit cut out, in characters of the original text (null
     where none was; an existing column of that name is replaced). A null text stays null, a
     text that only repeats others becomes empty, and repeated rows keep or lose lines alike.
     """
-    found = durable(lines(docs, min_words))
+    found = digests(docs, line_words, sentence_words)
     repeated = durable(
         found.groupBy("digest")
         .agg(F.min(F.struct("doc_id", "version", "start")).alias("first"), F.count("*").alias("n"))
@@ -91,7 +108,8 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5, removed: str = "rem
         found.join(repeated, "digest")
         .where(F.struct("doc_id", "version", "start") != F.col("first"))
         .groupBy("doc_id", "version")
-        .agg(F.array_sort(F.collect_set(F.struct("start", "length"))).alias("spans"))
+        .agg(F.array_sort(F.collect_set(F.struct("start", (-F.col("length")).alias("back")))).alias("spans"))
+        .withColumn("spans", F.transform("spans", lambda s: F.struct(s["start"].alias("start"), (-s["back"]).alias("length"))))
     )
     spans = spans.select(F.struct(F.col("doc_id").alias("d"), F.col("version").alias("v")).alias("key"), "spans")
     kept = docs.drop(removed)

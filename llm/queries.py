@@ -62,9 +62,9 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document with the lines cut out that an earlier document or place already has."""
+    """Every document without the lines and sentences that an earlier document or place has."""
     docs = read(spark, source_dir, "documents").select("doc_id", "text")
-    return passages.drop_repeated_lines(docs, min_words=5)
+    return passages.drop_repeated_passages(docs, line_words=5, sentence_words=8)
 
 
 def mixed_sources(spark: SparkSession, source_dir: str) -> DataFrame:

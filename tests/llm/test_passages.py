@@ -16,7 +16,7 @@ def test_first_occurrence_stays(spark):
         (7, f"émigré {LONG} 😀\némigré  {LONG} 😀\nshort line", "f"),
     ]
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans string").withColumn("digest", F.lit(1)).withColumn("removed", F.lit(0))
-    found = {r.doc_id: r for r in passages.drop_repeated_lines(docs).collect()}
+    found = {r.doc_id: r for r in passages.drop_repeated_passages(docs).collect()}
     assert {i: r.text for i, r in found.items()} == {
         1: f"start\n{LONG.upper()}  \nshort line",
         2: "",
@@ -45,12 +45,25 @@ def test_equals_a_plain_pass_over_the_corpus(spark, sf001):
                 kept.append(line)
             seen.add(words)
         expected[r.doc_id] = "\n".join(kept)
-    found = {r.doc_id: r.text or "" for r in passages.drop_repeated_lines(docs).collect()}
-    assert found == expected
+    found = passages.drop_repeated_passages(docs, sentence_words=10**9).collect()
+    assert {r.doc_id: r.text or "" for r in found} == expected
+
+
+def test_passages_within_paragraphs(spark):
+    shared = "This passage has eight words or even more. So has this one, which follows right behind it."
+    rows = [(1, f"Alpha starts. {shared} Alpha ends."), (2, f"Beta starts and then {shared} Beta ends."), (3, f"x\nGamma. {shared}\nGamma ends."), (4, shared)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.text for r in passages.drop_repeated_passages(docs).collect()}
+    assert found == {
+        1: rows[0][1],
+        2: "Beta starts and then This passage has eight words or even more. Beta ends.",
+        3: "x\nGamma.\nGamma ends.",
+        4: "",
+    }
 
 
 def test_repeated_rows_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, f"{LONG}\n{LONG}"), (1, f"{LONG}\n{LONG}"), (1, f"other\n{LONG}")], "doc_id long, text string")
-    found = sorted(r.text for r in passages.drop_repeated_lines(docs).collect())
+    found = sorted(r.text for r in passages.drop_repeated_passages(docs).collect())
     assert sum(LONG in t for t in found) in (1, 2)
-    assert passages.drop_repeated_lines(docs.limit(0)).count() == 0
+    assert passages.drop_repeated_passages(docs.limit(0)).count() == 0
