@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from llm import embeddings, language, mixing, packing, passages, quality, simhash, tokens
+from llm import embeddings, language, metrictree, mixing, packing, passages, quality, simhash, tokens
 
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -77,3 +77,13 @@ def mixed_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Links of every embedding vector at a cosine of 0.95, and the group that they form."""
     return embeddings.near_duplicates(read(spark, source_dir, "embeddings"), cosine=0.95)
+
+
+def top_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 best matches of every twentieth vector among all others, by whole-number inner products."""
+    vectors = read(spark, source_dir, "embeddings").select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("double")).alias("vector"), "embedding"
+    )
+    vectors = vectors.where(embeddings.finite(F.col("embedding"))).drop("embedding")
+    found = metrictree.top_products(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+    return found.withColumn("score", F.col("score").cast("long"))
