@@ -13,9 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted text shapes: ISO calendar date, signed integer, plain signed decimal.
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-INT_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+INT_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _c(c: str | Column) -> Column:

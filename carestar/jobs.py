@@ -518,6 +518,17 @@ def claim_denial_rate_by_payor(spark: SparkSession, source_dir: str) -> DataFram
     return reports.claim_denial_rate(latest)
 
 
+def payer_denial_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly denial rate per payer and its change, over the latest row of each claim."""
+    latest = reports.latest_claims(_tagged_claims(spark, source_dir), [F.col("source_file")])
+    return reports.payer_denial_trend(latest)
+
+
+def possible_duplicate_charges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Services that seem to be billed twice under different transaction ids."""
+    return reports.possible_duplicate_charges(build_fact(spark, source_dir, Warehouse.fresh(spark, "duplicate-charges")))
+
+
 def claims_transactions_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each claim's amount against the charges of its current clean lines."""
     from carestar.functions.columns import parse_decimal

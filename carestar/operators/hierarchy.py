@@ -23,13 +23,20 @@ def _edges(nodes: DataFrame, release: str) -> DataFrame:
     )
 
 
-def reachable(nodes: DataFrame, release: str = "extract_date", max_depth: int = 64) -> DataFrame:
+def one_row_per_node(nodes: DataFrame, release: str) -> DataFrame:
+    """Nodes stored more than once, reduced to the row with the greatest code, title and children."""
+    rest = [c for c in ("code", "title", "child", "class_kind") if c in nodes.columns]
+    kept = nodes.groupBy(release, "url").agg(F.max(F.struct(*rest)).alias("_node"))
+    return kept.select(release, "url", "_node.*")
+
+
+def reachable(nodes: DataFrame, release: str = "extract_date") -> DataFrame:
     """(release, url) of every stored node reachable from its release's root."""
     known = nodes.select(release, "url").distinct()
     edges = _edges(nodes, release).join(known, [release, "url"], "left_semi").checkpoint()
     frontier = nodes.where(F.col("class_kind") == "root").select(release, "url").distinct()
     visited = frontier.checkpoint()
-    for _ in range(max_depth):
+    while True:
         nxt = (
             frontier.withColumnRenamed("url", "parent")
             .join(edges, [release, "parent"])
@@ -42,30 +49,31 @@ def reachable(nodes: DataFrame, release: str = "extract_date", max_depth: int =
             return visited
         visited = visited.unionByName(nxt).checkpoint()
         frontier = nxt
-    raise RuntimeError(f"code tree deeper than {max_depth} levels")
 
 
-def tree_leaves(nodes: DataFrame, release: str = "extract_date", max_depth: int = 64) -> DataFrame:
+def tree_leaves(nodes: DataFrame, release: str = "extract_date") -> DataFrame:
     """Reached leaf nodes: no ``child`` list, and both ``code`` and ``title`` present.
 
     A node with an empty child list is not a leaf and has nothing below it. A node reached
     by several paths, or stored twice, is returned once.
     """
-    reached = reachable(nodes, release, max_depth)
+    nodes = one_row_per_node(nodes, release)
+    reached = reachable(nodes, release)
     leaves = nodes.where(
         F.col("child").isNull() & F.col("code").isNotNull() & F.col("title").isNotNull()
     ).select(release, "url", "code", "title")
     return leaves.join(reached, [release, "url"], "left_semi").distinct()
 
 
-def leaf_paths(nodes: DataFrame, release: str = "extract_date", max_depth: int = 64) -> DataFrame:
+def leaf_paths(nodes: DataFrame, release: str = "extract_date") -> DataFrame:
     """Every root-to-leaf path: one row per (release, leaf url, path of ancestor codes).
 
     ``path`` lists the codes from the first node below the root down to the leaf's parent
     (NULL codes kept). A leaf under two parents has two paths; a link back to a node already
     on the path (a cycle) is not followed; links to missing nodes are ignored.
     """
-    info = nodes.select(release, "url", "code", "child", "title").distinct()
+    nodes = one_row_per_node(nodes, release).checkpoint()
+    info = nodes.select(release, "url", "code", "child", "title")
     edges = _edges(nodes, release)
     node_code = info.groupBy(release, "url").agg(F.max("code").alias("code")).checkpoint()
     roots = nodes.where(F.col("class_kind") == "root").select(release, "url").distinct()
@@ -86,7 +94,7 @@ def leaf_paths(nodes: DataFrame, release: str = "extract_date", max_depth: int =
         F.col("child").isNull() & F.col("code").isNotNull() & F.col("title").isNotNull()
     ).select(release, "url", F.col("code").alias("icd_code")).distinct()
     found = []
-    for _ in range(max_depth):
+    while True:
         present = frontier.join(node_code, [release, "url"], "left_semi")
         found.append(present.join(leaf_info, [release, "url"]).select(release, "url", "icd_code", "path"))
         nxt = (
@@ -106,8 +114,6 @@ def leaf_paths(nodes: DataFrame, release: str = "extract_date", max_depth: int =
         if nxt.isEmpty():
             break
         frontier = nxt
-    else:
-        raise RuntimeError(f"code tree deeper than {max_depth} levels")
     out = found[0]
     for f in found[1:]:
         out = out.unionByName(f)

@@ -108,6 +108,32 @@ def _differs_flat(cols: tuple[str, ...], null_safe: bool) -> Column:
     return _or_all([F.coalesce(F.col(f"t_{c}") != F.col(f"s_{c}"), F.lit(False)) for c in cols])
 
 
+def _new_keyless_rows(stored: DataFrame, batch: DataFrame, spec: HistorySpec, as_of: Column) -> DataFrame:
+    """Distinct batch rows without a key that equal no row of ``stored``, as current rows."""
+    cols = list(spec.columns)
+    rows = batch.where(F.col(spec.key).isNull()).select(cols).distinct()
+    same = _and_all([F.col(f"s.{c}").eqNullSafe(F.col(f"t.{c}")) for c in cols])
+    return rows.alias("s").join(stored.alias("t"), same, "left_anti").select(
+        *cols,
+        as_of.alias(spec.inserted_col),
+        as_of.alias(spec.modified_col),
+        F.lit(True).alias(spec.current_col),
+    )
+
+
+def before_extract(table: DataFrame, spec: HistorySpec, as_of: Column) -> DataFrame:
+    """The history table as it stood before the extract stamped ``as_of`` and all later ones.
+
+    Versions stored since then go, and versions closed since then are current again.
+    """
+    ins, mod, cur = (F.col(c) for c in spec.bookkeeping)
+    as_of = as_of.cast(table.schema[spec.inserted_col].dataType)
+    reopened = ~cur & (mod >= as_of)
+    return table.where(ins < as_of).withColumns(
+        {spec.modified_col: F.when(reopened, ins).otherwise(mod), spec.current_col: cur | reopened}
+    )
+
+
 def apply_batch(
     table: DataFrame,
     batch: DataFrame,
@@ -155,18 +181,7 @@ def apply_batch(
     )
 
     null_cur = current.where(F.col(spec.key).isNull())
-    null_src = batch.where(F.col(spec.key).isNull()).select(cols).distinct()
-    fresh = null_src.alias("s").join(
-        null_cur.alias("t"),
-        _and_all([F.col(f"s.{c}").eqNullSafe(F.col(f"t.{c}")) for c in cols]),
-        "left_anti",
-    )
-    fresh = fresh.select(
-        *cols,
-        as_of.alias(ins),
-        as_of.alias(mod),
-        F.lit(True).alias(cur),
-    )
+    fresh = _new_keyless_rows(null_cur, batch, spec, as_of)
     order = list(spec.table_columns)
     return (
         closed.select(order)
@@ -218,7 +233,7 @@ def expire_changed(table: DataFrame, batch: DataFrame, spec: HistorySpec, as_of:
 
 
 def insert_unmatched(table: DataFrame, batch: DataFrame, spec: HistorySpec, as_of: Column) -> DataFrame:
-    """Only the insert half: add batch rows whose key has no current row (new keys)."""
+    """Only the insert half: add batch rows whose key has no current row, and new rows without a key."""
     cols = list(spec.columns)
     stamp_type = table.schema[spec.inserted_col].dataType
     as_of = as_of.cast(stamp_type)
@@ -230,7 +245,8 @@ def insert_unmatched(table: DataFrame, batch: DataFrame, spec: HistorySpec, as_o
         as_of.alias(spec.modified_col),
         F.lit(True).alias(spec.current_col),
     )
-    return table.select(list(spec.table_columns)).unionByName(new_rows)
+    keyless = _new_keyless_rows(table.where(F.col(spec.current_col) & F.col(spec.key).isNull()), batch, spec, as_of)
+    return table.select(list(spec.table_columns)).unionByName(new_rows).unionByName(keyless)
 
 
 def in_force_at(table: DataFrame, spec: HistorySpec, instant: Column) -> DataFrame:

@@ -1,9 +1,9 @@
 """Patient identity matching and provider registry checks.
 
 Patients match on social security number (spaces and dashes removed) and birth date.
-Cross-hospital pairs are an equi-join on that match key; identity clusters are the
-connected components of the match links, found by label propagation over
-(patient, match key) memberships, so no pairs are ever materialised for clustering.
+Cross-hospital pairs are an equi-join on that match key. A patient has one current row and so
+one match key at most, which makes each match key one identity cluster; no pairs are
+materialised for clustering.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType
 
 
 def _ssn_key(c):
-    return F.regexp_replace(c, r"[\s-]", "")
+    return F.regexp_replace(c, r"[ -]", "")
 
 
 def match_keys(dim_patient: DataFrame) -> DataFrame:
@@ -36,7 +36,9 @@ def nfc(s):
 
 def cross_hospital_pairs(dim_patient: DataFrame) -> DataFrame:
     """Every (hos-a, hos-b) pair of patients sharing a match key, and whether last names agree."""
-    keys = match_keys(dim_patient)
+    # names are made comparable once per patient; only those beyond ASCII need Python
+    name = nfc(F.when(F.col("lastname").rlike(r"[^\x00-\x7F]"), F.col("lastname")))
+    keys = match_keys(dim_patient).withColumn("lastname", F.lower(F.trim(F.coalesce(name, F.col("lastname")))))
     a = keys.where(F.col("datasource") == "hos-a").select(
         F.col("patient_key").alias("patient_key_a"), F.col("lastname").alias("_la"), "match"
     )
@@ -44,37 +46,20 @@ def cross_hospital_pairs(dim_patient: DataFrame) -> DataFrame:
         F.col("patient_key").alias("patient_key_b"), F.col("lastname").alias("_lb"), "match"
     )
     pairs = a.join(b, "match")
-    same = F.lower(F.trim(nfc(F.col("_la")))) == F.lower(F.trim(nfc(F.col("_lb"))))
+    same = F.col("_la") == F.col("_lb")
     return pairs.select("patient_key_a", "patient_key_b", F.coalesce(same, F.lit(False)).alias("same_last_name"))
 
 
-def identity_clusters(dim_patient: DataFrame, max_rounds: int = 50) -> DataFrame:
-    """Connected components of patients linked by match key; cluster id = smallest key.
-
-    Each round gives every match key the smallest label among its patients, then every
-    patient the smallest label among its match keys; both steps are hash aggregations over
-    memberships (map-side combined, so a very common match key is reduced before the
-    shuffle). Rounds stop when no label changes; each round is checkpointed.
-    """
+def identity_clusters(dim_patient: DataFrame) -> DataFrame:
+    """Patients who share a match key; cluster id = smallest patient key, with the cluster's size."""
     keys = dim_patient.where(F.col("patient_key").isNotNull()).select("patient_key").distinct()
-    members = match_keys(dim_patient).select("patient_key", "match").distinct().checkpoint()
-    labels = keys.select("patient_key", F.col("patient_key").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        per_match = members.join(labels, "patient_key").groupBy("match").agg(F.min("label").alias("m"))
-        proposed = members.join(per_match, "match").groupBy("patient_key").agg(F.min("m").alias("m"))
-        nxt = (
-            labels.join(proposed, "patient_key", "left")
-            .select("patient_key", F.least(F.col("label"), F.coalesce(F.col("m"), F.col("label"))).alias("label"))
-            .checkpoint()
-        )
-        changed = nxt.alias("n").join(labels.alias("o"), "patient_key").where(F.col("n.label") != F.col("o.label"))
-        labels = nxt
-        if changed.isEmpty():
-            break
-    else:
-        raise RuntimeError(f"identity clusters did not settle in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("patient_key", F.col("label").alias("cluster_id"), "size")
+    members = match_keys(dim_patient).select("patient_key", "match").distinct()
+    clusters = members.groupBy("match").agg(F.min("patient_key").alias("cluster_id"), F.count(F.lit(1)).alias("size"))
+    shared = members.join(clusters, "match").select("patient_key", "cluster_id", "size")
+    alone = keys.join(members, "patient_key", "left_anti").select(
+        "patient_key", F.col("patient_key").alias("cluster_id"), F.lit(1).cast("long").alias("size")
+    )
+    return shared.unionByName(alone)
 
 
 def registry_match(silver_providers: DataFrame, details: DataFrame) -> DataFrame:

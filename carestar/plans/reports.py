@@ -9,7 +9,7 @@ shuffles both sides, with adaptive execution splitting skewed partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestar.operators.quality import order_by_count
@@ -139,7 +139,7 @@ def transaction_quarantine_reasons(silver_tx: DataFrame, raw_with_rules: DataFra
         "_row", F.monotonically_increasing_id()
     )
     rules = (
-        raw_with_rules.select(*cols, *TRANSACTION_RULES, as_of_of_extract.alias("_stamp"))
+        raw_with_rules.where(F.col("is_quarantined")).select(*cols, *TRANSACTION_RULES, as_of_of_extract.alias("_stamp"))
         .distinct()
     )
     cond = [F.col(f"t.{c}").eqNullSafe(F.col(f"r.{c}")) for c in cols]
@@ -168,8 +168,6 @@ PATIENT_COMPARED = (
 
 def patient_change_history(silver_patients: DataFrame) -> DataFrame:
     """For each new version of a patient, the columns that differ from the version before."""
-    from pyspark.sql import Window
-
     w = Window.partitionBy("Patient_Key").orderBy("inserted_date")
     prev = silver_patients.where(F.col("Patient_Key").isNotNull()).select(
         "Patient_Key",
@@ -275,6 +273,37 @@ def claim_denial_rate(latest: DataFrame) -> DataFrame:
     ).withColumn("denial_rate", F.col("denied") / F.col("claims"))
 
 
+def payer_denial_trend(latest: DataFrame) -> DataFrame:
+    """Claims, denials and denial rate per payer and month, with the change from the month before.
+
+    The change is NULL where the payer has no claims in the month before, so that a gap is
+    never bridged; claims without a readable date form a month of their own, NULL.
+    """
+    from carestar.functions.columns import month_start, parse_date
+
+    rates = latest.groupBy("PayorID", month_start(parse_date("ClaimDate")).alias("month")).agg(
+        F.count(F.lit(1)).alias("claims"), F.count_if(F.col("ClaimStatus") == "Denied").alias("denied")
+    ).withColumn("denial_rate", F.col("denied") / F.col("claims"))
+    order = Window.partitionBy("PayorID").orderBy("month")
+    follows = F.lag("month").over(order) == F.add_months("month", -1)
+    return rates.withColumn("rate_change", F.when(follows, F.col("denial_rate") - F.lag("denial_rate").over(order)))
+
+
+def possible_duplicate_charges(fact: DataFrame) -> DataFrame:
+    """Services billed under several transaction ids: same patient, provider, day, procedure and type.
+
+    ``at_risk`` is what would fall away if only the dearest line were due.
+    """
+    keys = ["FK_PatientID", "FK_ProviderID", "ServiceDate", "ProcedureCode", "AmountType"]
+    lines = fact.where("Amount > 0").dropna(subset=keys)
+    return lines.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.array_sort(F.collect_list("TransactionID")).alias("transaction_ids"),
+        F.sum("Amount").alias("charged"),
+        (F.sum("Amount") - F.max("Amount")).alias("at_risk"),
+    ).where("lines > 1")
+
+
 def claims_reconciliation(latest_claims_df: DataFrame, fact: DataFrame) -> DataFrame:
     """Claim amount against summed charges of its current clean lines, per hospital and claim."""
     from carestar.functions.columns import parse_decimal
@@ -318,13 +347,11 @@ def revenue_by_department_month(fact: DataFrame, dim_department: DataFrame) -> D
 
 def payer_mix(current_clean_tx: DataFrame) -> DataFrame:
     """Charges, share of the hospital's charges and lines per line of business."""
-    from pyspark.sql import Window
-
     agg = current_clean_tx.groupBy("datasource", "LineOfBusiness").agg(
         F.sum("Amount").alias("charges"), F.count(F.lit(1)).alias("lines")
     )
     total = F.sum("charges").over(Window.partitionBy("datasource"))
-    return agg.select("datasource", "LineOfBusiness", "charges", (F.col("charges") / total).alias("share"), "lines")
+    return agg.select("datasource", "LineOfBusiness", "charges", F.try_divide("charges", total).alias("share"), "lines")
 
 
 def collection_rate_by_payor(current_clean_tx: DataFrame) -> DataFrame:
@@ -360,8 +387,6 @@ def receivables_aging(open_lines: DataFrame, day) -> DataFrame:
 
 def top_procedures_per_department(fact: DataFrame, dim_cpt: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` procedures with the highest charges per department, with descriptions."""
-    from pyspark.sql import Window
-
     sums = fact.where(F.col("ProcedureCode").isNotNull()).groupBy("FK_DeptID", "ProcedureCode").agg(
         F.sum("Amount").alias("charges")
     )
@@ -423,8 +448,6 @@ def readmissions(current_clean_encounters: DataFrame, window_days: int = 30) ->
     The next stay date per patient is found on distinct (patient, date) pairs, so a patient
     with very many rows is first reduced to their distinct stay days.
     """
-    from pyspark.sql import Window
-
     stays = current_clean_encounters.where(
         (F.lower(F.trim(F.col("EncounterType"))) == "inpatient") & F.col("EncounterDate").isNotNull()
     )
@@ -484,10 +507,12 @@ def fact_orphan_keys(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for name, fk, dim, key in links:
         keys = dims[dim].select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-        vals = fact.select(fk.alias("_v"))
+        # rows per value first, which flattens values that very many rows share
+        vals = fact.groupBy(fk.alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
         orphans = vals.join(keys, vals["_v"] == keys["_k"], "left_anti")
+        total = F.coalesce(F.sum("_n"), F.lit(0))
         parts.append(
-            orphans.agg(F.count(F.lit(1)).alias("orphan_rows"), F.count_distinct("_v").alias("orphan_values")).select(
+            orphans.agg(total.alias("orphan_rows"), F.count("_v").alias("orphan_values")).select(
                 F.lit(name).alias("fk_name"), "orphan_rows", "orphan_values"
             )
         )
@@ -501,28 +526,16 @@ def fact_orphan_keys(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 
 
 def approx_distinct_patients_by_payor(fact: DataFrame) -> DataFrame:
-    """Distinct patients and lines per payer and month.
+    """Distinct patients and lines per payer and month, in one pass.
 
-    Counts are exact: distinct (payer, month, patient) triples are formed by one hash
-    aggregation (combined map-side), then counted per group. A HyperLogLog sketch would
-    be cheaper for very large groups but can miss by one on small ones, where exact counts
-    are required.
+    Patients are counted by theta sketches of 2^14 entries, which are exact below that number
+    and merge map-side; beyond it the error is about one percent.
     """
     from carestar.functions.columns import month_start
 
-    keyed = fact.select("PayorID", month_start("ServiceDate").alias("service_month"), "FK_PatientID")
-    lines = keyed.groupBy("PayorID", "service_month").agg(F.count(F.lit(1)).alias("lines"))
-    patients = (
-        keyed.where(F.col("FK_PatientID").isNotNull())
-        .select("PayorID", "service_month", "FK_PatientID")
-        .distinct()
-        .groupBy("PayorID", "service_month")
-        .agg(F.count(F.lit(1)).alias("patients"))
-    )
-    keys = ["PayorID", "service_month"]
-    cond = [lines[k].eqNullSafe(patients[k]) for k in keys]
-    return lines.join(patients, cond, "left").select(
-        lines["PayorID"], lines["service_month"], F.coalesce(patients["patients"], F.lit(0)).alias("patients"), "lines"
+    patients = F.theta_sketch_estimate(F.theta_sketch_agg("FK_PatientID", 14))
+    return fact.groupBy("PayorID", month_start("ServiceDate").alias("service_month")).agg(
+        F.coalesce(patients, F.lit(0)).cast("long").alias("patients"), F.count(F.lit(1)).alias("lines")
     )
 
 
@@ -547,8 +560,6 @@ def sample_rows(df: DataFrame, fraction: float, seed: int, identity: list[str])
 
 def top_codes_per_source(fact: DataFrame, k: int = 20) -> DataFrame:
     """Most frequent diagnosis codes per hospital: one aggregation, then top ``k`` per hospital."""
-    from pyspark.sql import Window
-
     counts = fact.where(F.col("ICDCode").isNotNull()).groupBy("datasource", "ICDCode").agg(
         F.count(F.lit(1)).alias("lines")
     )

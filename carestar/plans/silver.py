@@ -2,9 +2,10 @@
 
 History tables (patients, encounters, transactions, procedure codes, registry records) are
 loaded one extract at a time, in ascending extract date, with one atomic table write per
-extract. A load is restartable: the extracts already applied are read off the published
-table (its latest stamp), and applying an extract again changes nothing, so a run stopped
-before, during or after a write resumes to the same final table.
+extract. The table remembers how many rows of each extract it reflects. An extract of which
+more rows have landed since, or which arrives after newer ones, is applied in its place: the
+table goes back to the state before it and takes that extract and the newer ones again. A run
+stopped before, during or after a write resumes to the same final table.
 
 Full-refresh tables (providers, departments) are replaced whole, keeping their schema.
 """
@@ -12,18 +13,19 @@ Full-refresh tables (providers, departments) are replaced whole, keeping their s
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestar.functions.columns import utc_midnight
-from carestar.operators.history import HistorySpec, apply_batch, initial_load, upsert
+from carestar.operators.history import HistorySpec, apply_batch, before_extract, initial_load, upsert
 from carestar.plans import specs
 from carestar.sources.warehouse import Warehouse
 
 
-# table property naming the newest extract a history table reflects
-APPLIED_PROPERTY = "carestar.applied_through"
+# table property with the rows of each extract that a table reflects
+APPLIED_PROPERTY = "carestar.applied_extracts"
 
 
 def extract_dates(extracts: DataFrame, column: str = "extract_date") -> list[dt.date]:
@@ -37,18 +39,37 @@ def _stamp_for(day: dt.date, stamp_type: str) -> Column:
     return utc_midnight(lit) if stamp_type == "timestamp" else lit
 
 
-def last_applied(table: DataFrame, spec: HistorySpec, stamp_type: str) -> dt.date | None:
-    """Date of the newest extract the table reflects, from its latest stamp (None if empty).
+def landed_rows(extracts: DataFrame) -> dict[dt.date, int]:
+    """Rows of each extract present, in ascending order of extract date."""
+    rows = extracts.where(F.col("extract_date").isNotNull()).groupBy("extract_date").count().collect()
+    return dict(sorted((r[0], r[1]) for r in rows))
 
-    Every applied extract that changed something left its ``as_of`` in a stamp; extracts
-    after the latest stamp changed nothing, and applying them again is a no-op.
+
+def applied_rows(wh: Warehouse, table: str) -> dict[dt.date, int]:
+    """Rows of each extract that ``silver.<table>`` reflects."""
+    recorded = json.loads(wh.get_property("silver", table, APPLIED_PROPERTY) or "{}")
+    return {dt.date.fromisoformat(day): n for day, n in recorded.items()}
+
+
+def record_applied(wh: Warehouse, table: str, rows: dict[dt.date, int]) -> None:
+    """Remember the extracts that ``silver.<table>`` reflects."""
+    wh.set_property("silver", table, APPLIED_PROPERTY, json.dumps({day.isoformat(): n for day, n in rows.items()}))
+
+
+def due_extracts(landed: dict[dt.date, int], applied: dict[dt.date, int], until: dt.date | None) -> list[dt.date]:
+    """Extracts to apply: from the first one that is new or has changed on, older ones excepted.
+
+    Extracts beyond ``until`` wait unless they were applied before. Raises if rows are missing
+    that an earlier load has seen, since applying the rest would lose them.
     """
-    if stamp_type == "timestamp":
-        latest = F.max(F.greatest(F.unix_seconds(F.col(spec.inserted_col)), F.unix_seconds(F.col(spec.modified_col))))
-        value = table.agg(latest.alias("s")).collect()[0]["s"]
-        return None if value is None else dt.date(1970, 1, 1) + dt.timedelta(days=value // 86400)
-    latest = F.max(F.greatest(F.col(spec.inserted_col), F.col(spec.modified_col)))
-    return table.agg(latest.alias("d")).collect()[0]["d"]
+    wanted = {d: n for d, n in landed.items() if until is None or d <= until or d in applied}
+    stale = [d for d, n in wanted.items() if applied.get(d) != n]
+    if not stale:
+        return []
+    gone = [d for d, n in applied.items() if d >= stale[0] and landed.get(d, 0) < n]
+    if gone:
+        raise ValueError(f"rows of applied extracts are missing: {', '.join(map(str, sorted(gone)))}")
+    return [d for d in wanted if d >= stale[0]]
 
 
 def load_history(
@@ -62,33 +83,40 @@ def load_history(
 ) -> DataFrame:
     """Apply every not yet applied extract to ``silver.<table>``; return the published table.
 
-    ``extracts`` holds the conformed rows with an ``extract_date`` column. Each extract is
-    filtered by date (pushed down to the scan), applied with :func:`apply_batch`, and
-    published atomically; the next extract reads the published table back, so each step's
-    plan starts from files. The table is bucketed by its key: the join of its current rows
-    with an extract shuffles only the extract, never the table. The newest applied extract
-    is kept as a table property, so a restart needs no scan; without it, the latest stamp
-    in the table tells the same.
+    ``extracts`` holds the conformed rows with an ``extract_date`` column, and of each extract
+    that it names every row landed so far. Each extract is filtered by date (pushed down to
+    the scan), applied with :func:`apply_batch`, and published atomically; the next extract
+    reads the published table back, so each step's plan starts from files. The table is
+    bucketed by its key: the join of its current rows with an extract shuffles only the
+    extract, never the table. When an extract has to go in before newer ones, the steps run on
+    a table beside the published one, which is replaced once at the end.
     """
-    current = wh.ensure_table("silver", table, specs.schema(ddl), bucket_key=spec.key)
-    recorded = wh.get_property("silver", table, APPLIED_PROPERTY)
-    done = dt.date.fromisoformat(recorded) if recorded else last_applied(current, spec, stamp_type)
-    for day in extract_dates(extracts):
-        if until is not None and day > until:
-            break
-        if done is not None and day <= done:
-            continue
+    schema = specs.schema(ddl)
+    current = wh.ensure_table("silver", table, schema, bucket_key=spec.key)
+    landed, applied = landed_rows(extracts), applied_rows(wh, table)
+    due = due_extracts(landed, applied, until)
+    if not due:
+        return current
+    amended = any(day >= due[0] for day in applied)
+    # also drops what a run stored that stopped before it could record it
+    current = before_extract(current, spec, _stamp_for(due[0], stamp_type))
+    applied = {day: n for day, n in applied.items() if day < due[0]}
+    target = f"{table}__amended" if amended else table
+    wh.ensure_table("silver", target, schema, bucket_key=spec.key)
+    for day in due:
         batch = extracts.where(F.col("extract_date") == F.lit(day)).drop("extract_date")
-        if done is None:
-            stamp_dt = current.schema[spec.inserted_col].dataType
-            nxt = initial_load(batch, spec, _stamp_for(day, stamp_type), stamp_dt)
-        else:
+        if applied:
             nxt = apply_batch(current, batch, spec, _stamp_for(day, stamp_type))
-        current = wh.publish("silver", table, nxt, specs.schema(ddl), bucket_key=spec.key)
-        # recorded after the swap: if a run stops in between, the extract is applied again,
-        # which changes nothing
-        wh.set_property("silver", table, APPLIED_PROPERTY, day.isoformat())
-        done = day
+        else:
+            nxt = initial_load(batch, spec, _stamp_for(day, stamp_type), schema[spec.inserted_col].dataType)
+        current = wh.publish("silver", target, nxt, schema, bucket_key=spec.key)
+        applied[day] = landed[day]
+        if not amended:
+            record_applied(wh, table, applied)
+    if amended:
+        current = wh.publish("silver", table, current, schema, bucket_key=spec.key)
+        record_applied(wh, table, applied)
+        wh.drop("silver", target)
     return current
 
 
@@ -157,12 +185,13 @@ def silver_icd_codes(
     release date as ``updated_date``.
     """
     current = wh.ensure_table("silver", "icd_codes", specs.schema(specs.ICD_DDL))
-    done = current.agg(F.max("updated_date").alias("d")).collect()[0]["d"]
-    for day in extract_dates(icd_leaves):
-        if until is not None and day > until:
-            break
-        if done is not None and day <= done:
-            continue
+    landed, applied = landed_rows(icd_leaves), applied_rows(wh, "icd_codes")
+    due = due_extracts(landed, applied, until)
+    if due and any(day >= due[0] for day in applied):
+        # updates in place keep no older state to return to: take all releases again
+        due, applied = due_extracts(landed, {}, max([*applied, until or dt.date.min])), {}
+        current = current.limit(0)
+    for day in due:
         release = (
             icd_leaves.where(F.col("extract_date") == F.lit(day))
             .groupBy("icd_code")
@@ -185,4 +214,6 @@ def silver_icd_codes(
             retire_on_change=retire_on_change,
         )
         current = wh.publish("silver", "icd_codes", merged, specs.schema(specs.ICD_DDL))
+        applied[day] = landed[day]
+        record_applied(wh, "icd_codes", applied)
     return current

@@ -1,15 +1,19 @@
 -- gold row counts after every extract
-WITH RECURSIVE edges AS (
-  SELECT DISTINCT extract_date, url AS parent, unnest(child) AS url FROM icd_nodes WHERE child IS NOT NULL
+WITH RECURSIVE nodes AS (
+  SELECT * FROM icd_nodes QUALIFY ROW_NUMBER() OVER (
+    PARTITION BY extract_date, url ORDER BY code DESC NULLS LAST, title DESC NULLS LAST, child DESC NULLS LAST, class_kind DESC) = 1
+),
+edges AS (
+  SELECT DISTINCT extract_date, url AS parent, unnest(child) AS url FROM nodes WHERE child IS NOT NULL
 ),
 reach(extract_date, url) AS (
-  SELECT DISTINCT extract_date, url FROM icd_nodes WHERE class_kind = 'root'
+  SELECT DISTINCT extract_date, url FROM nodes WHERE class_kind = 'root'
   UNION
   SELECT e.extract_date, e.url FROM reach r JOIN edges e ON e.extract_date = r.extract_date AND e.parent = r.url
 ),
 leaves AS (
   SELECT DISTINCT n.extract_date, n.url, n.code AS icd_code, COALESCE(n.title['@value'], '') AS code_description
-  FROM icd_nodes n SEMI JOIN reach r ON r.extract_date = n.extract_date AND r.url = n.url
+  FROM nodes n SEMI JOIN reach r ON r.extract_date = n.extract_date AND r.url = n.url
   WHERE n.child IS NULL AND n.code IS NOT NULL AND n.title IS NOT NULL
 ),
 per_release AS (

@@ -181,6 +181,10 @@ class Warehouse:
             self.spark.catalog.createTable(name, path=path, source="parquet")
         return self.read(layer, table)
 
+    def drop(self, layer: str, table: str) -> None:
+        """Take a table out of the catalog."""
+        self.spark.sql(f"DROP TABLE {self.name(layer, table)}")
+
     def set_property(self, layer: str, table: str, key: str, value: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.name(layer, table)} SET TBLPROPERTIES ('{key}' = '{value}')")
 

@@ -3,9 +3,9 @@
 Feeds arrive as files in a landing folder. Each stream keeps its progress in a checkpoint
 folder, so a restart resumes after the last committed micro-batch: files are neither
 skipped nor read twice. Sinks are either Spark's exactly-once file sink (append) or a
-``foreachBatch`` writer whose effect is idempotent per batch (the history load skips
-extracts the table already reflects, and the running counts are replaced whole), so a
-batch replayed after a failure changes nothing.
+``foreachBatch`` writer whose effect is idempotent per batch (the history load applies only
+what the table does not reflect yet, and the running counts are replaced whole), so a batch
+replayed after a failure changes nothing.
 """
 
 from __future__ import annotations
@@ -60,18 +60,18 @@ def stream_transactions_history(
     wh: Warehouse,
     checkpoint: str,
 ) -> DataFrame:
-    """Apply transaction extracts to silver history, one micro-batch per landed extract file.
+    """Apply transaction extracts to silver history as their files land.
 
-    Each batch is applied with the silver load (one table write per extract, in ascending
-    extract order). Extracts the table already reflects are skipped, so a batch replayed
-    after a stop is a no-op.
+    New files only tell that there is something to do: the load then reads the landing folder,
+    so an extract whose files arrive in several batches, or after newer extracts, ends up as if
+    it had come whole and on time. A batch replayed after a stop changes nothing.
     """
 
-    def apply(batch: DataFrame, _epoch: int) -> None:
-        silver.silver_transactions(wh, batch)
+    def apply(_batch: DataFrame, _epoch: int) -> None:
+        silver.silver_transactions(wh, spark.read.schema(schema).parquet(landing))
 
     query = (
-        _files(spark, landing, schema, 1)
+        _files(spark, landing, schema, None)
         .writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
