@@ -524,6 +524,14 @@ def payer_denial_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.payer_denial_trend(latest)
 
 
+def encounter_billing_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visits that were never billed or never claimed."""
+    wh = Warehouse.fresh(spark, "billing-gaps")
+    encounters = build_silver_encounters(spark, source_dir, wh)
+    lines = build_silver_transactions(spark, source_dir, wh)
+    return reports.encounter_billing_gaps(encounters, lines, _tagged_claims(spark, source_dir))
+
+
 def possible_duplicate_charges(spark: SparkSession, source_dir: str) -> DataFrame:
     """Services that seem to be billed twice under different transaction ids."""
     return reports.possible_duplicate_charges(build_fact(spark, source_dir, Warehouse.fresh(spark, "duplicate-charges")))

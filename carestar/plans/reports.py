@@ -273,6 +273,33 @@ def claim_denial_rate(latest: DataFrame) -> DataFrame:
     ).withColumn("denial_rate", F.col("denied") / F.col("claims"))
 
 
+def encounter_billing_gaps(encounters: DataFrame, silver_tx: DataFrame, claims: DataFrame) -> DataFrame:
+    """Visits without a clean billing line, without a claim, or without either.
+
+    ``claims`` are tagged claim rows. Lines and claims are counted per visit first, so that a
+    visit with very many of them is one row before the joins.
+    """
+    visit = ["datasource", "SRC_EncounterID"]
+    held = F.col("is_quarantined")
+    lines = silver_tx.where(F.col("is_current")).groupBy("datasource", F.col("EncounterID").alias("SRC_EncounterID")).agg(
+        F.count_if(~held).alias("clean_lines"), F.count_if(held).alias("held_lines")
+    )
+    hospital = F.when(F.col("datasource") == "hosa", "hos-a").when(F.col("datasource") == "hosb", "hos-b")
+    claimed = claims.groupBy(hospital.alias("datasource"), F.col("EncounterID").alias("SRC_EncounterID")).agg(
+        F.count_distinct("ClaimID").alias("claims")
+    )
+    visits = encounters.where(F.col("is_current") & ~held).select("EncounterID", *visit, "EncounterDate")
+    counted = visits.join(lines, visit, "left").join(claimed, visit, "left").fillna(0, ["clean_lines", "held_lines", "claims"])
+    gap = (
+        F.when((F.col("clean_lines") == 0) & (F.col("claims") == 0), "neither")
+        .when(F.col("clean_lines") == 0, "no_lines")
+        .when(F.col("claims") == 0, "no_claim")
+    )
+    return counted.select(
+        "EncounterID", "datasource", "EncounterDate", "clean_lines", "held_lines", "claims", gap.alias("gap")
+    ).where("gap is not null")
+
+
 def payer_denial_trend(latest: DataFrame) -> DataFrame:
     """Claims, denials and denial rate per payer and month, with the change from the month before.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from carestar.operators.hierarchy import leaf_paths, tree_leaves
 from carestar.plans import bronze, silver
-from carestar.plans.reports import payer_denial_trend, payer_mix, possible_duplicate_charges
+from carestar.plans.reports import encounter_billing_gaps, payer_denial_trend, payer_mix, possible_duplicate_charges
 from carestar.functions.columns import parse_date, parse_int
 from carestar.sources.warehouse import Warehouse
 from carestar.streaming import feeds
@@ -99,3 +99,20 @@ def test_duplicate_charges_need_equal_known_keys(spark):
     ddl = "TransactionID string, FK_PatientID string, FK_ProviderID string, ServiceDate date, ProcedureCode int, AmountType string, Amount double"
     (found,) = possible_duplicate_charges(spark.createDataFrame(lines, ddl)).collect()
     assert (found.lines, found.transaction_ids, found.charged, found.at_risk) == (2, ["t1", "t2"], 40.0, 10.0)
+
+
+def test_billing_gaps_count_within_the_hospital(spark):
+    visits = [(f"hos-a-{i}", str(i), "hos-a", None, True, i == 5) for i in range(1, 6)]
+    encounters = spark.createDataFrame(visits, "EncounterID string, SRC_EncounterID string, datasource string, EncounterDate date, is_current boolean, is_quarantined boolean")
+    lines = [("1", "hos-a", True, False), ("2", "hos-a", True, True), ("3", "hos-b", True, False), ("4", "hos-a", True, False)]
+    claims = [("1", "hosa", "c1"), ("2", "hosa", "c2"), ("3", None, "c3"), ("4", "hosa", None)]
+    found = encounter_billing_gaps(
+        encounters,
+        spark.createDataFrame(lines, "EncounterID string, datasource string, is_current boolean, is_quarantined boolean"),
+        spark.createDataFrame(claims, "EncounterID string, datasource string, ClaimID string"),
+    )
+    assert {r.EncounterID: (r.clean_lines, r.held_lines, r.claims, r.gap) for r in found.collect()} == {
+        "hos-a-2": (0, 1, 1, "no_lines"),
+        "hos-a-3": (0, 0, 0, "neither"),
+        "hos-a-4": (1, 0, 0, "no_claim"),
+    }
