@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from llm import ridge
+from llm.memory import give_back
 
 #: Six-bit symbols: 0 between words, a to z, and the bytes of other letters.
 SYMBOLS = bytes(b - 96 if 97 <= b <= 122 else 32 + b % 32 if b >= 128 else 0 for b in range(256))
@@ -119,6 +120,7 @@ def identify(docs: DataFrame, model: Model | None) -> DataFrame:
 
     @F.pandas_udf(kind)
     def predicted(texts: pd.Series) -> pd.DataFrame:
+        give_back()
         texts = [t if model and has_letter(t) else None for t in texts]
         named, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
         known = np.array([i for i, t in enumerate(texts) if t is not None], int)

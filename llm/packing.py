@@ -11,12 +11,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from llm.memory import give_back
 from llm.transducer import transducer
 
 SENTENCE_COST = 8
 INNER_COST = 32
 STRIDE = 64
-BLOCK = 1 << 20
+BLOCK = 1 << 19
 
 
 def choose_cuts(places: np.ndarray, costs: np.ndarray, window: int) -> list[int]:
@@ -134,11 +135,12 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 4096, end_id: int = 2) -
         kind = None
         for batch in batches:
             kind = batch.schema.field(0).type
-            for k in range(0, batch.num_rows, 1000):
-                part = batch.slice(k, 1000)
+            for k in range(0, batch.num_rows, 250):
+                part = batch.slice(k, 250)
                 packer.add(part.column(0).to_pylist(), *machine.ids([t or "" for t in part.column(1).to_pylist()]))
                 if len(packer.ids) >= BLOCK:
                     yield from rows(False)
         yield from rows(True)
+        give_back()
 
     return docs.select("doc_id", "text").mapInArrow(run, schema)

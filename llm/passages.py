@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from llm.graphs import durable
+from llm.memory import give_back
 
 
 SENTENCE_END = re.compile(r"(?<=[.!?]) ")
@@ -51,12 +52,13 @@ def digests(docs: DataFrame, line_words: int, sentence_words: int) -> DataFrame:
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(k, 500) for b in batches for k in range(0, b.num_rows, 500)):
             found = [(row, *unit) for row, text in enumerate(batch.column(2).to_pylist()) for unit in units(text, line_words, sentence_words)]
             rows, starts, lengths, names = zip(*found, strict=True) if found else ((), (), (), ())
             owner = pa.array(rows, pa.int64())
             columns = [batch.column(0).take(owner), batch.column(1).take(owner), pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), pa.array(names, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+        give_back()
 
     texts = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("version"), "text")
     return texts.mapInArrow(run, schema)

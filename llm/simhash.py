@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from llm.graphs import components, durable
+from llm.memory import give_back
 
 #: Byte positions of a posting's key: five shared positions hold three of one half at least.
 HALVES = ((0, 1, 2, 3), (4, 5, 6, 7))
@@ -32,6 +33,7 @@ def fingerprint(text: Column, words: int = 3) -> Column:
 
     @F.pandas_udf("long")
     def hashed(texts: pd.Series) -> pd.Series:
+        give_back()
         return pd.Series([simhash(t.encode(), words) if t else 0 for t in texts], dtype="int64")
 
     return hashed(text)

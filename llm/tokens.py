@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from llm.memory import give_back
 from llm.transducer import transducer
 
 
@@ -23,6 +24,7 @@ def token_count(text: Column, tokenizer: str) -> Column:
         machine = transducer(tokenizer)
         for batch in texts:
             yield pd.Series(machine.counts(batch.fillna("").tolist()))
+        give_back()
 
     return count(text)
 

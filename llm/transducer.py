@@ -24,9 +24,10 @@ from collections.abc import Iterator
 import numpy as np
 
 SPACE, LETTER, NUMBER, OTHER = range(4)
-WIDTH = 512
-SHARE = 1 << 22
-MOST_TRANSITIONS = 700_000
+WIDTH = 256
+SHARE = 1 << 20
+#: Beyond these a machine starts anew, which bounds its memory to some 150 MB.
+MOST_TRANSITIONS = 250_000
 CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 MIX = np.uint64(0x9E3779B97F4A7C15)
 NEVER = np.uint64(2**64 - 1)
@@ -89,8 +90,8 @@ class Transducer:
             self.rank[a, b] = place
             self.split[a + b] = a, b, place
         self.starts = {s[:k] for s in self.vocab for k in range(1, len(s))}
-        self.edges = functools.lru_cache(1 << 16)(self._edge)
-        self.agree = functools.lru_cache(1 << 17)(self._agree)
+        self.edges = functools.lru_cache(1 << 14)(self._edge)
+        self.agree = functools.lru_cache(1 << 16)(self._agree)
         self.classes = _classes()
         self.reset()
 
@@ -101,7 +102,7 @@ class Transducer:
         self.emitted = np.zeros(1 << 12, np.int8)
         self.token = np.zeros(1 << 12, np.int32)
         self.length = np.ones(1 << 12, np.int32)
-        self._number(("", ((0, -1, 0),)), -1, 1)
+        self._number("", (0, -1, 0), -1, 1)
 
     @staticmethod
     def _symbols(token: str, end: str) -> str:
@@ -128,11 +129,11 @@ class Transducer:
                     return False
         return True
 
-    def _number(self, window: tuple, token: int, length: int) -> int:
-        key = (window, token)
+    def _number(self, text: str, places: tuple, token: int, length: int) -> int:
+        key = (text, places, token)
         if key not in self.numbers:
             n = self.numbers[key] = len(self.windows)
-            self.windows.append(window)
+            self.windows.append(key)
             if n == len(self.token):
                 self.token, self.length = (np.concatenate([x, x]) for x in (self.token, self.length))
             self.token[n], self.length[n] = token, length
@@ -141,11 +142,12 @@ class Transducer:
     def _compile(self, key: int) -> None:
         """Add the transition that reads a symbol in a state.
 
-        A window is its text and (place, last token before it, tokens up to it less those up
-        to the end) for every place where a token that reaches beyond the end may start.
+        A window is its text and, in a row, (place, last token before it, tokens up to it less
+        those up to the end) for every place where a token that reaches beyond the end may start.
         """
-        text, places = self.windows[key >> 9]
+        text, flat, _ = self.windows[key >> 9]
         text += chr(key & 511)
+        places = list(zip(flat[::3], flat[1::3], flat[2::3], strict=True))
         for place, last, count in places:
             token = self.vocab.get(text[place:])
             if token is not None and (last < 0 or self.agree(last, token)):
@@ -157,7 +159,7 @@ class Transducer:
         if key & 511 < 256:
             kept.append((len(text), token, 0))
         cut = kept[0][0] if kept else len(text)
-        state = self._number((text[cut:], tuple((p - cut, t, c) for p, t, c in kept)), token, len(self.word[token]))
+        state = self._number(text[cut:], tuple(x for p, t, c in kept for x in (p - cut, t, c)), token, len(self.word[token]))
         n = self.table.size
         if n == len(self.next):
             self.next, self.emitted = (np.concatenate([x, x]) for x in (self.next, self.emitted))
