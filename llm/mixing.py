@@ -93,7 +93,7 @@ def mix_sources(
     taken that leaves no document out.
 
     Returns the columns of `docs`, then `pass` (from 1) and `place` (0 to 1, where in the mix
-    the document's block comes; ordering by it interleaves the sources); columns of these
+    the document comes; ordering by it interleaves the sources); columns of these
     names are replaced. A document counts as one token at least. A null source is a source
     like others; repeated rows are taken or left together.
     """
@@ -136,10 +136,12 @@ def mix_sources(
     taken = durable(
         blocks.join(ends, same, "left")
         .where("room >= n or end is not null")
-        .select(F.col("source").alias("s3"), F.col("block").alias("b3"), "pass", (F.col("before") / F.col("part")).alias("place"), "end")
+        .select(F.col("source").alias("s3"), F.col("block").alias("b3"), "pass", "before", F.least("n", "room").alias("size"), F.col("part").alias("whole"), "end")
     )
     if taken.count() <= BROADCAST_ROWS:
         taken = F.broadcast(taken)
     whole = dealt(rows)
     mixed = whole.join(taken, whole.source.eqNullSafe(taken.s3) & (whole.block == taken.b3)).where("end is null or h <= end")
-    return mixed.select("doc.*", "pass", "place")
+    # within its block a document's place is random, so that no place is crowded
+    inside = F.pmod(F.xxhash64("h", "pass"), F.lit(2**30)) / 2**30
+    return mixed.select("doc.*", "pass", ((F.col("before") + inside * F.col("size")) / F.col("whole")).alias("place"))
