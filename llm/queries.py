@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from llm import embeddings, language, metrictree, mixing, packing, passages, quality, simhash, tokens
+from llm import chat, embeddings, language, metrictree, mixing, packing, passages, quality, simhash, tokens
 
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -87,3 +87,8 @@ def top_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     vectors = vectors.where(embeddings.finite(F.col("embedding"))).drop("embedding")
     found = metrictree.top_products(vectors, vectors.where("vec_id % 20 = 0"), k=20)
     return found.withColumn("score", F.col("score").cast("long"))
+
+
+def complete_chats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every logged conversation that no other one continues, rendered as training text."""
+    return chat.render(read(spark, source_dir, "conversations"))
