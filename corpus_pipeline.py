@@ -42,8 +42,8 @@ def mixed(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Where every piece of every document lies in training sequences of 4096 tokens."""
-    return queries.piece_digests(packing.pack(docs, queries.vocabulary(), window=4096, end_id=2))
+    """Training sequences of 4096 tokens: every piece of every document with its token ids and place."""
+    return packing.pack(docs, queries.vocabulary(), window=4096, end_id=2)
 
 
 STAGES = [

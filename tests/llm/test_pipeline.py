@@ -26,5 +26,6 @@ def test_stages_keep_what_they_should(spark, sf001):
 def test_run_on_odd_rows(spark, tmp_path):
     rows = [(1, None, None, None, None), (2, "", "en", "a", 0), (3, "Some words here.", "en", None, 16), (4, "some words HERE.", None, "a", 16), (5, "123", "en", "b", 3), (6, "Other plain words. " * 3000, "en", "b", 57_000)]
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
-    found = corpus_pipeline.run(spark, str(tmp_path))
-    assert {r.doc_id for r in found.collect()} == {3, 6}
+    found = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in found} == {3, 6}
+    assert all(len(r.ids) == 4 * r.length for r in found)
