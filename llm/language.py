@@ -73,12 +73,14 @@ def _spectra(rows: DataFrame) -> DataFrame:
     return rows.select("lang", "h", "text").mapInArrow(run, "lang string, h double, grams array<int>")
 
 
-def train(labelled: DataFrame, sample: int = 20_000, per_language: int = 24, penalty: float = 1e-4) -> Model | None:
+def train(labelled: DataFrame, sample: int = 20_000, per_language: int = 24, penalty: float = 1e-4, least: int = 500) -> Model | None:
     """Fit on `labelled` (key, lang, text); None if no row has a language and a letter.
 
     A hash of the key draws about `sample` rows for the regression and `per_language`
-    landmarks of each language. Kernel ridge regression of each language against the rest
-    is solved in the space that the landmarks span.
+    landmarks of each language. A language that would get fewer than `least` rows of the
+    sample gets about that many, or all it has; every row weighs as many as it stands for.
+    Kernel ridge regression of each language against the rest is solved in the space that
+    the landmarks span.
     """
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     rows = rows.select("lang", "text", (F.pmod(F.xxhash64("key"), F.lit(2**40)) / 2**40).alias("h"))
@@ -86,11 +88,15 @@ def train(labelled: DataFrame, sample: int = 20_000, per_language: int = 24, pen
     if not counts:
         return None
     languages = sorted(counts)
-    drawn = F.lit(False)
-    for lang, n in counts.items():
-        drawn |= (F.col("lang") == lang) & (F.col("h") < 3 * per_language / n)
+
+    def drawn(rates: dict[str, float]) -> DataFrame:
+        chosen = F.lit(False)
+        for lang, rate in rates.items():
+            chosen |= (F.col("lang") == lang) & (F.col("h") < rate)
+        return rows.where(chosen)
+
     found = []
-    by_language = sorted(_spectra(rows.where(drawn)).collect(), key=lambda r: (r.lang, r.h))
+    by_language = sorted(_spectra(drawn({lang: 3 * per_language / n for lang, n in counts.items()})).collect(), key=lambda r: (r.lang, r.h))
     for lang in languages:
         found += [np.array(r.grams) for r in by_language if r.lang == lang][:per_language]
     grams = np.unique(np.concatenate(found))
@@ -99,12 +105,15 @@ def train(labelled: DataFrame, sample: int = 20_000, per_language: int = 24, pen
     strong = values > 1e-6 * values[-1]
     whitening = vectors[:, strong] / np.sqrt(values[strong])
     model = Model(languages, grams, landmarks.astype(np.float32), whitening.astype(np.float32))
+    total = sum(counts.values())
+    rates = {lang: min(1.0, max(sample / total, least / n)) for lang, n in counts.items()}
+    scales = np.array([rates[lang] ** -0.5 for lang in languages])  # products square them
 
     def columns(batch: pa.RecordBatch) -> np.ndarray:
         truth = np.array(batch.column(0).to_pylist())[:, None] == np.array(languages)
-        return np.hstack([model.features(batch.column(1).to_pylist()), truth])
+        return np.hstack([model.features(batch.column(1).to_pylist()), truth]) * (truth @ scales)[:, None]
 
-    gram = ridge.products(rows.where(F.col("h") < sample / sum(counts.values())).select("lang", "text"), columns)
+    gram = ridge.products(drawn(rates).select("lang", "text"), columns)
     if gram is None:
         return None
     return replace(model, weights=ridge.solve(gram, len(languages), penalty))

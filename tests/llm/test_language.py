@@ -30,6 +30,15 @@ def test_learns_languages_and_leaves_texts_without_letters(spark, labelled):
     assert language.identify(docs.limit(0), model).count() == 0
 
 
+def test_learns_a_rare_language_of_a_large_table(spark):
+    rng = random.Random(2)
+    langs = ["aa"] * 10_000 + ["bb"] * 10_000 + ["cc"] * 10
+    rows = [(i, lang, " ".join(rng.choices(WORDS[lang], k=9))) for i, lang in enumerate(langs)]
+    model = language.train(spark.createDataFrame(rows, "key long, lang string, text string"), sample=200, per_language=5, least=50)
+    docs = spark.createDataFrame([(1, "whing thorp shelf"), (2, "kato mira"), (3, "ülch ächte")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in language.identify(docs, model).collect()} == {1: "cc", 2: "aa", 3: "bb"}
+
+
 def test_without_labels_all_is_unknown(spark, labelled):
     model = language.train(labelled.where("lang is null"))
     assert model is None
