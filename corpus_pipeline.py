@@ -17,8 +17,13 @@ from llm.graphs import shared_folder
 
 
 def with_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents in some language; where `lang` is missing, the one identified."""
+    """Documents in some language; where `lang` is missing, the one identified.
+
+    If no document has a `lang` to learn from, all that have a letter stay, without one.
+    """
     model = language.train(docs.select(F.col("doc_id").alias("key"), "lang", "text"))
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.identify(docs, model).where(F.col("lang_pred") != language.UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 

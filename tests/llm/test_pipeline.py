@@ -23,6 +23,12 @@ def test_stages_keep_what_they_should(spark, sf001):
     assert Counter(r.doc_id for r in packed.where("start = 0").collect()) == copies
 
 
+def test_documents_stay_if_none_has_a_language(spark):
+    rows = [(1, "Some words here.", None), (2, "слова", None), (3, "12 $%", None), (4, "", None), (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(map(tuple, corpus_pipeline.with_language(spark, docs, "").collect())) == rows[:2]
+
+
 def test_run_on_odd_rows(spark, tmp_path):
     rows = [(1, None, None, None, None), (2, "", "en", "a", 0), (3, "Some words here.", "en", None, 16), (4, "some words HERE.", None, "a", 16), (5, "123", "en", "b", 3), (6, "Other plain words. " * 3000, "en", "b", 57_000)]
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
