@@ -30,8 +30,7 @@ def with_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """The document with the smallest doc_id of every group of near copies."""
-    groups = simhash.near_duplicates(docs, words=3, distance=3)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return simhash.drop_near_duplicates(docs, words=3, distance=3)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -157,3 +157,27 @@ def near_duplicates(docs: DataFrame, words: int = 3, distance: int = 3) -> DataF
         "fingerprint", F.coalesce("component", "doc").alias("component_id")
     )
     return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, words: int = 3, distance: int = 3) -> DataFrame:
+    """Keep one row of every group of texts whose fingerprints differ in at most `distance` bits, transitively.
+
+    It is one with the smallest doc_id. Groups are formed by texts, not by doc_id: of two
+    texts under one doc_id, each stays or goes with its own group, and of repeated rows one
+    stays. Null and empty texts are a group.
+    """
+    if not 0 <= distance <= 3:
+        raise ValueError("distance must be from 0 to 3")
+    text_id = F.struct(docs.doc_id.alias("d"), F.xxhash64(docs.text).alias("v"))
+    texts = docs.select(text_id.alias("id"), fingerprint(F.col("text"), words).alias("fingerprint"))
+    texts = durable(texts.groupBy("id", "fingerprint").agg(F.count("*").alias("n")))
+    distinct = durable(texts.groupBy("fingerprint").agg(F.min("id").alias("first")))
+    found = components(links(distinct.select("fingerprint", F.col("fingerprint").alias("doc")), distance))
+    groups = distinct.join(found, distinct.fingerprint == found.node, "left").groupBy(F.coalesce("component", "fingerprint"))
+    firsts = groups.agg(F.min("first").alias("kept")).select("kept")
+    # texts that go (kept is null), and those that stay but have several rows
+    marked = texts.join(firsts, F.col("id").eqNullSafe(F.col("kept")), "left").where("kept is null or n > 1")
+    marked = durable(marked.select(F.col("id").alias("marked"), "kept"))
+    single = docs.join(marked, text_id.eqNullSafe(marked.marked), "left_anti")
+    repeated = docs.join(marked.where("kept is not null"), text_id.eqNullSafe(marked.marked), "left_semi")
+    return single.union(repeated.dropDuplicates(["doc_id", "text"]))

@@ -29,6 +29,14 @@ def test_documents_stay_if_none_has_a_language(spark):
     assert sorted(map(tuple, corpus_pipeline.with_language(spark, docs, "").collect())) == rows[:2]
 
 
+def test_one_row_of_every_group_of_near_copies(spark):
+    first, second, third = ("the cat sat on the mat all day", "a ship left port in heavy rain", "prices of grain rose again in spring")
+    rows = [(1, first, "a"), (1, first, "a"), (1, first, "b"), (2, second, "a"), (5, first.upper(), "a"), (5, third, "a"), (7, third, "a"), (8, second, "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = corpus_pipeline.without_near_copies(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text) for r in found) == [(1, first), (2, second), (5, third)]
+
+
 def test_run_on_odd_rows(spark, tmp_path):
     rows = [(1, None, None, None, None), (2, "", "en", "a", 0), (3, "Some words here.", "en", None, 16), (4, "some words HERE.", None, "a", 16), (5, "123", "en", "b", 3), (6, "Other plain words. " * 3000, "en", "b", 57_000)]
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
