@@ -17,25 +17,44 @@ from llm.memory import give_back
 
 
 SENTENCE_END = re.compile(r"(?<=[.!?]) ")
+#: Also the place behind a full-width mark and the quote that it may close.
+UNSPACED_END = re.compile(r"(?<=[.!?]) |(?:(?<=[。！？｡])(?![。！？｡」』”’）])|(?<=[。！？｡][」』”’）])) ?(?!$)")
+#: What counts as a word where none are spaced: two Chinese or Japanese letters, four of Thai, Lao, Burmese or Khmer.
+UNSPACED = re.compile("[\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]{1,2}|[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff]{1,4}")
+
+
+def count_words(words: list[str], spaced: bool) -> int:
+    """Number of words, of which those without spaces between them count by their length."""
+    return len(words) if spaced else sum(len(UNSPACED.findall(w)) or 1 for w in words)
+
+
+def sentences(line: str, spaced: bool) -> Iterator[tuple[int, str]]:
+    """Start and text of each sentence of a line."""
+    at = 0
+    for end in (SENTENCE_END if spaced else UNSPACED_END).finditer(line):
+        yield at, line[at : end.start()]
+        at = end.end()
+    yield at, line[at:]
 
 
 def units(text: str, line_words: int, sentence_words: int) -> Iterator[tuple[int, int, bytes]]:
     """Start, length and digest of the lines of a text and of the sentences within longer lines.
 
-    Digests ignore letter case and spacing; units with fewer words are left out.
+    Digests ignore letter case and spacing; units with fewer words are left out. In scripts
+    written without spaces, words are counted by the number of letters.
     """
     at = 0
     for line in text.split("\n"):
         words = line.lower().split()
-        if len(words) >= line_words:
+        spaced = line.isascii() or not UNSPACED.search(line)
+        n = count_words(words, spaced)
+        if n >= line_words:
             yield at, len(line), xxhash.xxh3_128_digest(" ".join(words))
-        sentences = SENTENCE_END.split(line) if len(words) > sentence_words else []
-        begin = at
-        for sentence in sentences if len(sentences) > 1 else []:
+        parts = list(sentences(line, spaced)) if n > sentence_words else []
+        for begin, sentence in parts if len(parts) > 1 else []:
             words = sentence.lower().split()
-            if len(words) >= sentence_words:
-                yield begin, len(sentence), xxhash.xxh3_128_digest(" ".join(words))
-            begin += len(sentence) + 1
+            if count_words(words, spaced) >= sentence_words:
+                yield at + begin, len(sentence), xxhash.xxh3_128_digest(" ".join(words))
         at += len(line) + 1
 
 
@@ -66,7 +85,7 @@ def digests(docs: DataFrame, line_words: int, sentence_words: int) -> DataFrame:
 
 @F.pandas_udf(T.StringType())
 def without(texts: pd.Series, starts: pd.Series, lengths: pd.Series) -> pd.Series:
-    """Texts without the given spans; each takes the space or line end behind it along."""
+    """Texts without the given spans; each takes the space or line end behind it along, if there is one."""
     found = []
     for text, begins, sizes in zip(texts, starts, lengths, strict=True):
         if text is None:
@@ -77,8 +96,10 @@ def without(texts: pd.Series, starts: pd.Series, lengths: pd.Series) -> pd.Serie
             if begin >= at:  # else it lies within the line before
                 end = begin + size
                 kept += text[at:begin]
-                alone = begin == 0 or text[begin - 1] == "\n" or text[end : end + 1] == " "
-                kept = kept if alone else kept.removesuffix(" ")
+                behind = text[end : end + 1]
+                closes = behind in ("", "\n")
+                alone = behind == " " or closes and (begin == 0 or text[begin - 1] == "\n")
+                kept = kept.removesuffix(" ") if closes and not alone else kept
                 at = end + alone
         if at >= len(text):
             kept = kept.removesuffix("\n")
@@ -90,7 +111,8 @@ def drop_repeated_passages(docs: DataFrame, line_words: int = 5, sentence_words:
     """Keep the first occurrence of every line over all documents and cut out the others.
 
     Lines are equal if they agree in all but letter case and spacing; those under `line_words`
-    words stay. A line that holds several sentences is a paragraph into which a passage may be
+    words stay. Where words are not spaced, as in Chinese, Japanese or Thai, a few letters
+    count as one. A line that holds several sentences is a paragraph into which a passage may be
     worked, so its sentences of `sentence_words` or more are treated likewise. The first is
     the one in the smallest doc_id, then the one nearest the start.
 

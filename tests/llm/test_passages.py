@@ -62,6 +62,26 @@ def test_passages_within_paragraphs(spark):
     }
 
 
+def test_scripts_without_spaces(spark):
+    shared, thai = "这个句子在两个文档里都出现过所以只应该保留一次。", "ประโยคนี้ปรากฏในเอกสารสองฉบับจึงควรเก็บไว้เพียงครั้งเดียว"
+    rows = [
+        (1, f"第一个文档有自己的开头。{shared}然后结束。\n{thai}"),
+        (2, f"{shared}第二个文档的其他内容在这里继续下去。\n{thai}\n短行"),
+        (3, f"他说：「{shared}」第三个文档。\n短行"),
+        (4, f"Starts in English. {shared}后面还有。"),
+        (5, shared),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.text for r in passages.drop_repeated_passages(docs).collect()}
+    assert found == {
+        1: rows[0][1],
+        2: "第二个文档的其他内容在这里继续下去。\n短行",
+        3: rows[2][1],
+        4: "Starts in English. 后面还有。",
+        5: "",
+    }
+
+
 def test_repeated_rows_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, f"{LONG}\n{LONG}"), (1, f"{LONG}\n{LONG}"), (1, f"other\n{LONG}")], "doc_id long, text string")
     found = sorted(r.text for r in passages.drop_repeated_passages(docs).collect())
