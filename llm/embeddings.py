@@ -54,9 +54,32 @@ def _levels(links: list[bytes], degree_bytes: int) -> list[np.ndarray]:
     return levels[::-1]
 
 
+def turned(vectors: np.ndarray, cosine: float, rng: np.random.Generator) -> np.ndarray:
+    """Unit vectors turned away in a random direction, to the given cosine with what they were."""
+    away = rng.normal(size=vectors.shape)
+    away -= np.einsum("ij,ij->i", away, vectors)[:, None] * vectors
+    size = np.linalg.norm(away, axis=1, keepdims=True)
+    return cosine * vectors + math.sqrt(1 - cosine * cosine) * away / np.where(size > 0, size, 1)
+
+
+def _misses(world: SmallWorld, nodes: np.ndarray, cosine: float, width: int) -> int:
+    """How many of a sample of nodes are not found from a vector that barely links with them."""
+    rng = np.random.default_rng(2)
+    drawn = rng.permutation(len(nodes))[:AUDITED]
+    query, node = world.within(turned(nodes[drawn], min(1.0, cosine + SLACK), rng), cosine - SLACK, width)
+    return len(drawn) - (node == drawn[query]).sum()
+
+
 def _pairs(world: SmallWorld, nodes: np.ndarray, queries: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs at `cosine` or above: beams are widened until an audit against all nodes finds none missing."""
+    """All pairs at `cosine` or above.
+
+    Beams are widened until two audits find nothing missing: vectors made to link with nodes
+    drawn at random, which also speaks for tables where links are rare, and queries compared
+    with all nodes.
+    """
     width, rng = BEAM, np.random.default_rng(1)
+    while nodes.shape[1] > 1 and width < len(nodes) and _misses(world, nodes, cosine, width):
+        width *= 2
     while True:
         query, node = world.within(queries, cosine - SLACK, width)
         linked = np.unique(query)

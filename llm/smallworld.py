@@ -78,7 +78,9 @@ def _level(vectors: np.ndarray, size: int, above: list[np.ndarray]) -> np.ndarra
         top = np.argsort(-own, axis=1)[:, : DEGREE // 2]
         nodes, sims = (top + done).astype(np.int32), np.take_along_axis(own, top, 1)
         if done:
-            found = _beam(vectors, links[:done], new, _descend(vectors, above, new), BEAM)
+            # the level above leads to any of its nodes; until all of them are linked here, the first is the way in
+            start = _descend(vectors, above, new) if above and done >= len(above[-1]) else np.zeros(len(new), np.int32)
+            found = _beam(vectors, links[:done], new, start, BEAM)
             nodes, sims = np.hstack([found[0], nodes]), np.hstack([found[1], sims])
         links[done:end] = _diverse(vectors, nodes, sims, DEGREE // 2, DEGREE)
         _link_back(vectors, links, done, end)

@@ -55,3 +55,12 @@ def test_graph_recall():
     nodes, sims = world.search(queries.astype(np.float32), 48)
     best = nodes[np.arange(300), sims.argmax(1)]
     assert (best == (queries @ vectors.T).argmax(1)).mean() > 0.98
+
+
+def test_graph_of_a_large_shard():
+    rng = np.random.default_rng(5)
+    vectors = embeddings.unit(rng.normal(size=(20_000, 16)))
+    world = SmallWorld(vectors)
+    assert [len(level) for level in world.levels] == [78, 1250, 20_000]
+    query, node = world.within(embeddings.turned(vectors[:500], 0.96, rng), 0.95)
+    assert len({(q, v) for q, v in zip(query.tolist(), node.tolist(), strict=True) if q == v}) >= 495
