@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from llm import chat, embeddings, language, metrictree, mixing, packing, passages, quality, simhash, tokens
+from llm import chat, embeddings, language, lines, metrictree, mixing, packing, passages, quality, simhash, tokens
 
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -92,3 +92,12 @@ def top_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 def complete_chats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every logged conversation that no other one continues, rendered as training text."""
     return chat.render(read(spark, source_dir, "conversations"))
+
+
+def documents_without_shared_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document less the long lines that five or more have, as a checksum of what stays.
+
+    `shared_lines.sql` states the same result.
+    """
+    found = lines.drop_shared_lines(read(spark, source_dir, "documents"), least_length=40, least_documents=5)
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
