@@ -289,27 +289,14 @@ def encounter_patient_id_counts(spark: SparkSession, source_dir: str) -> DataFra
 # ------------------------------------------------------------------ jobs: load log
 
 
-def _hospital_groups(spark, source_dir) -> DataFrame:
-    return bronze.hospital_extract_groups(
-        _src(spark, source_dir, "emr_patients_a"),
-        _src(spark, source_dir, "emr_patients_b"),
-        _src(spark, source_dir, "emr_encounters"),
-        _src(spark, source_dir, "emr_transactions"),
-        _src(spark, source_dir, "emr_providers"),
-        _src(spark, source_dir, "emr_departments"),
-    )
-
-
 def log_loads(spark: SparkSession, source_dir: str, extract: dt.date | None = None) -> DataFrame:
-    """The load log after appending one row per hospital load of an extract (default: newest)."""
+    """The load log after landing an extract (default: the newest), with a row per hospital load."""
     wh = Warehouse.fresh(spark, "log-loads")
-    log = _src(spark, source_dir, "load_logs")
-    groups = _hospital_groups(spark, source_dir)
-    day = extract or _latest(_src(spark, source_dir, "emr_transactions"))
-    loads = groups.where(F.col("extract_date").isNull() | (F.col("extract_date") == F.lit(day)))
-    wh.publish("audit", "load_logs", log)
-    new = audit.log_rows(wh.read("audit", "load_logs"), loads, _run_stamp(day))
-    return wh.append("audit", "load_logs", new)
+    feeds = {name: _src(spark, source_dir, name) for name in bronze.HOSPITAL_FEEDS}
+    day = extract or _latest(feeds["emr_transactions"])
+    log = wh.publish("audit", "load_logs", _src(spark, source_dir, "load_logs"))
+    _, loads = bronze.land_extract(wh, feeds, day)
+    return wh.append("audit", "load_logs", audit.log_rows(log, loads, _run_stamp(day)))
 
 
 def last_load_watermarks(spark: SparkSession, source_dir: str) -> DataFrame:

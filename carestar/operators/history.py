@@ -249,14 +249,6 @@ def insert_unmatched(table: DataFrame, batch: DataFrame, spec: HistorySpec, as_o
     return table.select(list(spec.table_columns)).unionByName(new_rows).unionByName(keyless)
 
 
-def in_force_at(table: DataFrame, spec: HistorySpec, instant: Column) -> DataFrame:
-    """Rows of a history table that were in force at ``instant`` (point-in-time view)."""
-    return table.where(
-        (F.col(spec.inserted_col) <= instant)
-        & (F.col(spec.current_col) | (F.col(spec.modified_col) > instant))
-    )
-
-
 def upsert(
     target: DataFrame,
     source: DataFrame,

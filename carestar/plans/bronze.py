@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from carestar.operators.audit import log_rows
@@ -17,7 +17,8 @@ from carestar.operators.conform import normalize_columns, tag_by_path
 from carestar.operators.hierarchy import tree_leaves
 from carestar.operators.registry import registry_extract
 from carestar.plans.silver import extract_dates
-from carestar.sources.io import land_parquet
+from carestar.sources.io import land_parquet, read_csv_files
+from carestar.sources.parts import PartedTable
 from carestar.sources.warehouse import Warehouse
 
 # Claim file paths name the sending hospital; the first pattern found wins.
@@ -33,17 +34,46 @@ HOSPITAL_ENTITIES = {
 }
 
 
+# Feeds of the hospitals: entity, and the hospital if all rows are from one.
+HOSPITAL_FEEDS = {
+    "emr_patients_a": ("patients", "hos-a"),
+    "emr_patients_b": ("patients", "hos-b"),
+    "emr_encounters": ("encounters", None),
+    "emr_transactions": ("transactions", None),
+    "emr_providers": ("providers", None),
+    "emr_departments": ("departments", None),
+}
+
+
 def tag_claims(claims: DataFrame, path_column: str = "source_file") -> DataFrame:
     """Claim rows with ``datasource`` derived from the file path and headers normalised."""
     tagged = claims.withColumn("datasource", tag_by_path(F.col(path_column), CLAIM_PATH_TAGS))
     return normalize_columns(tagged, lower=False)
 
 
+def claims_table(wh: Warehouse, claims: DataFrame) -> PartedTable:
+    """The bronze claims table, with at least the columns of ``claims`` and those of earlier loads."""
+    return PartedTable(wh, "bronze", "claims_data", claims.schema)
+
+
 def land_claims(wh: Warehouse, claims: DataFrame) -> DataFrame:
     """Bronze claims: a raw-header Parquet copy, then the table replaced with merged schema."""
     tagged_raw = claims.withColumn("datasource", tag_by_path(F.col("source_file"), CLAIM_PATH_TAGS))
-    land_parquet(tagged_raw, wh.path("landing", "bronze", "claims"))
-    return wh.publish_evolving("bronze", "claims_data", normalize_columns(tagged_raw, lower=False))
+    copy = wh.path("landing", "bronze", "claims")
+    land_parquet(tagged_raw, copy)
+    rows = normalize_columns(wh.spark.read.parquet(copy), lower=False)
+    table = claims_table(wh, rows)
+    return table.publish([table.write(rows)], {})
+
+
+def land_claims_csv(wh: Warehouse, folder: str) -> DataFrame:
+    """Bronze claims from the CSV files below a landing folder, whatever columns each has.
+
+    Columns are matched by name, and one that a file lacks is NULL. ``source_file`` is the
+    file's path below the folder.
+    """
+    claims = read_csv_files(wh.spark, folder, path_column="source_file")
+    return land_claims(wh, claims)
 
 
 def cpt_bronze(cpt_feed: DataFrame) -> DataFrame:
@@ -166,6 +196,32 @@ def hospital_extract_groups(
     )
 
 
+def land_extract(wh: Warehouse, feeds: dict[str, DataFrame], day: dt.date) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Copy one extract of both hospitals to bronze; return the copies by feed, and its loads.
+
+    Providers and departments come whole with every extract. A load is one hospital's rows of
+    one entity; the write itself counts them.
+    """
+    copies, loads = {}, []
+    for feed, (entity, hospital) in HOSPITAL_FEEDS.items():
+        rows = feeds[feed]
+        if "extract_date" in rows.columns:
+            rows = rows.where(F.col("extract_date") == F.lit(day))
+        source = F.lit(hospital) if hospital else F.col("datasource")
+        sources = HOSPITAL_ENTITIES[entity]
+        written = Observation()
+        counted = rows.observe(written, *[F.count_if(source == name).alias(name) for name in sources])
+        copies[feed] = landed_copy(counted, wh.path("landing", "bronze", "hospital", f"extract={day.isoformat()}", feed))
+        loads += [(name, f"dbo.{entity}", written.get[name], column) for name, column in sources.items() if written.get[name]]
+    return copies, wh.spark.createDataFrame(loads, "data_source string, tablename string, rows_copied long, watermarkcolumnname string")
+
+
+def landed_copy(rows: DataFrame, path: str) -> DataFrame:
+    """Write a bronze Parquet copy and read it back."""
+    land_parquet(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def land_hospital_extracts(
     wh: Warehouse,
     patients_a: DataFrame,

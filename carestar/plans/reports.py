@@ -585,13 +585,14 @@ def sample_rows(df: DataFrame, fraction: float, seed: int, identity: list[str])
     return df.where(u < F.lit(fraction))
 
 
-def top_codes_per_source(fact: DataFrame, k: int = 20) -> DataFrame:
-    """Most frequent diagnosis codes per hospital: one aggregation, then top ``k`` per hospital."""
+def top_codes_per_source(fact: DataFrame, k: int = 20, share: float = 0.01) -> DataFrame:
+    """Most frequent diagnosis codes per hospital: the first ``k``, and all with over ``share`` of its lines."""
     counts = fact.where(F.col("ICDCode").isNotNull()).groupBy("datasource", "ICDCode").agg(
         F.count(F.lit(1)).alias("lines")
     )
     w = Window.partitionBy("datasource").orderBy(F.col("lines").desc(), F.col("ICDCode").asc())
-    return counts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")
+    ranked = counts.withColumns({"_r": F.row_number().over(w), "_n": F.sum("lines").over(Window.partitionBy("datasource"))})
+    return ranked.where((F.col("_r") <= k) | (F.col("lines") > share * F.col("_n"))).drop("_r", "_n")
 
 
 def claims_by_status_month(latest: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
 """Silver loads: typed, flagged, history-keeping tables built from bronze extracts.
 
 History tables (patients, encounters, transactions, procedure codes, registry records) are
-loaded one extract at a time, in ascending extract date, with one atomic table write per
-extract. The table remembers how many rows of each extract it reflects. An extract of which
-more rows have landed since, or which arrives after newer ones, is applied in its place: the
-table goes back to the state before it and takes that extract and the newer ones again. A run
-stopped before, during or after a write resumes to the same final table.
+loaded one extract at a time, in ascending extract date, with one write per extract: all current
+rows and the versions that the extract closed. Versions closed earlier are not written again.
+Both become visible in one catalog step, which also records the extract and a checksum of its
+rows. A run stopped at any point therefore resumes to the same final table. An extract whose rows
+have changed since, or which arrives after newer ones, is applied in its place: the table goes
+back to the state before it and takes that extract and the newer ones again.
 
 Full-refresh tables (providers, departments) are replaced whole, keeping their schema.
 """
@@ -21,10 +22,11 @@ from pyspark.sql import functions as F
 from carestar.functions.columns import utc_midnight
 from carestar.operators.history import HistorySpec, apply_batch, before_extract, initial_load, upsert
 from carestar.plans import specs
+from carestar.sources.parts import PartedTable
 from carestar.sources.warehouse import Warehouse
 
 
-# table property with the rows of each extract that a table reflects
+# published with a table: number and checksum of the rows of each extract that it reflects
 APPLIED_PROPERTY = "carestar.applied_extracts"
 
 
@@ -39,39 +41,56 @@ def _stamp_for(day: dt.date, stamp_type: str) -> Column:
     return utc_midnight(lit) if stamp_type == "timestamp" else lit
 
 
-def landed_rows(extracts: DataFrame) -> dict[dt.date, int]:
-    """Rows of each extract present, in ascending order of extract date."""
-    rows = extracts.where(F.col("extract_date").isNotNull()).groupBy("extract_date").count().collect()
-    return dict(sorted((r[0], r[1]) for r in rows))
+def landed_rows(extracts: DataFrame) -> dict[dt.date, str]:
+    """Number and checksum of the rows of each extract present, in ascending order of extract date."""
+    row = F.xxhash64(*[F.col(c) for c in sorted(extracts.columns)])
+    rows = (
+        extracts.where(F.col("extract_date").isNotNull())
+        .select("extract_date", row.alias("h"))
+        .groupBy("extract_date")
+        .agg(F.count("*").alias("n"), F.bit_xor("h").alias("x"), F.sum(F.pmod("h", F.lit(1 << 20))).alias("s"))
+        .collect()
+    )
+    return dict(sorted((r.extract_date, f"{r.n}:{(r.x ^ r.s) & (1 << 64) - 1:x}") for r in rows))
+
 
+def _recorded(value: str | None) -> dict[dt.date, str]:
+    return {dt.date.fromisoformat(day): rows for day, rows in json.loads(value or "{}").items()}
 
-def applied_rows(wh: Warehouse, table: str) -> dict[dt.date, int]:
-    """Rows of each extract that ``silver.<table>`` reflects."""
-    recorded = json.loads(wh.get_property("silver", table, APPLIED_PROPERTY) or "{}")
-    return {dt.date.fromisoformat(day): n for day, n in recorded.items()}
 
+def _record(applied: dict[dt.date, str]) -> str:
+    return json.dumps({day.isoformat(): rows for day, rows in applied.items()})
 
-def record_applied(wh: Warehouse, table: str, rows: dict[dt.date, int]) -> None:
-    """Remember the extracts that ``silver.<table>`` reflects."""
-    wh.set_property("silver", table, APPLIED_PROPERTY, json.dumps({day.isoformat(): n for day, n in rows.items()}))
 
+def applied_rows(wh: Warehouse, table: str) -> dict[dt.date, str]:
+    """Number and checksum of the rows of each extract that ``silver.<table>`` reflects."""
+    return _recorded(wh.get_property("silver", table, APPLIED_PROPERTY)) if wh.exists("silver", table) else {}
 
-def due_extracts(landed: dict[dt.date, int], applied: dict[dt.date, int], until: dt.date | None) -> list[dt.date]:
+
+def due_extracts(landed: dict[dt.date, str], applied: dict[dt.date, str], until: dt.date | None) -> list[dt.date]:
     """Extracts to apply: from the first one that is new or has changed on, older ones excepted.
 
     Extracts beyond ``until`` wait unless they were applied before. Raises if rows are missing
     that an earlier load has seen, since applying the rest would lose them.
     """
-    wanted = {d: n for d, n in landed.items() if until is None or d <= until or d in applied}
-    stale = [d for d, n in wanted.items() if applied.get(d) != n]
+    def size(rows: str) -> int:
+        return int(rows.split(":")[0])
+
+    wanted = {d: rows for d, rows in landed.items() if until is None or d <= until or d in applied}
+    stale = [d for d, rows in wanted.items() if applied.get(d) != rows]
     if not stale:
         return []
-    gone = [d for d, n in applied.items() if d >= stale[0] and landed.get(d, 0) < n]
+    gone = [d for d, rows in applied.items() if d >= stale[0] and size(landed.get(d, "0")) < size(rows)]
     if gone:
         raise ValueError(f"rows of applied extracts are missing: {', '.join(map(str, sorted(gone)))}")
     return [d for d in wanted if d >= stale[0]]
 
 
+def history_table(wh: Warehouse, table: str, ddl: str, spec: HistorySpec) -> PartedTable:
+    """``silver.<table>``, created empty if it does not exist."""
+    return PartedTable(wh, "silver", table, specs.schema(ddl), current_col=spec.current_col, bucket_key=spec.key)
+
+
 def load_history(
     wh: Warehouse,
     table: str,
@@ -83,41 +102,35 @@ def load_history(
 ) -> DataFrame:
     """Apply every not yet applied extract to ``silver.<table>``; return the published table.
 
-    ``extracts`` holds the conformed rows with an ``extract_date`` column, and of each extract
-    that it names every row landed so far. Each extract is filtered by date (pushed down to
-    the scan), applied with :func:`apply_batch`, and published atomically; the next extract
-    reads the published table back, so each step's plan starts from files. The table is
-    bucketed by its key: the join of its current rows with an extract shuffles only the
-    extract, never the table. When an extract has to go in before newer ones, the steps run on
-    a table beside the published one, which is replaced once at the end.
+    ``extracts`` holds the conformed rows with an ``extract_date`` column: of each extract that
+    it names every row landed so far, and with an extract older than the newest applied one all
+    that followed it. Extracts that were applied before may be left out otherwise. The current
+    rows are bucketed by key, so their join with an extract shuffles only the extract.
     """
-    schema = specs.schema(ddl)
-    current = wh.ensure_table("silver", table, schema, bucket_key=spec.key)
+    schema, stored = specs.schema(ddl), history_table(wh, table, ddl, spec)
     landed, applied = landed_rows(extracts), applied_rows(wh, table)
     due = due_extracts(landed, applied, until)
     if not due:
-        return current
+        return stored.read()
+    parts = stored.parts()
     amended = any(day >= due[0] for day in applied)
-    # also drops what a run stored that stopped before it could record it
-    current = before_extract(current, spec, _stamp_for(due[0], stamp_type))
-    applied = {day: n for day, n in applied.items() if day < due[0]}
-    target = f"{table}__amended" if amended else table
-    wh.ensure_table("silver", target, schema, bucket_key=spec.key)
+    applied = {day: rows for day, rows in applied.items() if day < due[0]}
+    if amended:
+        parts = [stored.write(before_extract(stored.read(), spec, _stamp_for(due[0], stamp_type)))]
     for day in due:
         batch = extracts.where(F.col("extract_date") == F.lit(day)).drop("extract_date")
         if applied:
-            nxt = apply_batch(current, batch, spec, _stamp_for(day, stamp_type))
+            current = stored.select(parts[-1:]).where(F.col(spec.current_col))
+            step = apply_batch(current, batch, spec, _stamp_for(day, stamp_type))
         else:
-            nxt = initial_load(batch, spec, _stamp_for(day, stamp_type), schema[spec.inserted_col].dataType)
-        current = wh.publish("silver", target, nxt, schema, bucket_key=spec.key)
+            step = initial_load(batch, spec, _stamp_for(day, stamp_type), schema[spec.inserted_col].dataType)
+            parts = []
+        parts = [*parts, stored.write(step)]
         applied[day] = landed[day]
-        if not amended:
-            record_applied(wh, table, applied)
-    if amended:
-        current = wh.publish("silver", table, current, schema, bucket_key=spec.key)
-        record_applied(wh, table, applied)
-        wh.drop("silver", target)
-    return current
+        # an extract that goes in before newer ones shows together with them
+        if not amended or day == due[-1]:
+            stored.publish(parts, {APPLIED_PROPERTY: _record(applied)})
+    return stored.read()
 
 
 def silver_patients(wh: Warehouse, patients_a: DataFrame, patients_b: DataFrame, until=None) -> DataFrame:
@@ -146,10 +159,8 @@ def silver_transactions(wh: Warehouse, transactions: DataFrame, until=None) -> D
 
 def silver_cpt_codes(wh: Warehouse, cpt_bronze: DataFrame, reset: bool = False, until=None) -> DataFrame:
     """Procedure code history. ``reset`` empties the table first, so no history survives."""
-    if reset and wh.exists("silver", "cptcodes"):
-        empty = wh.read("silver", "cptcodes").limit(0)
-        wh.publish("silver", "cptcodes", empty, specs.schema(specs.CPT_DDL), bucket_key=specs.CPT_HISTORY.key)
-        wh.set_property("silver", "cptcodes", APPLIED_PROPERTY, "")
+    if reset:
+        history_table(wh, "cptcodes", specs.CPT_DDL, specs.CPT_HISTORY).publish([], {})
     return load_history(
         wh, "cptcodes", specs.CPT_DDL, specs.CPT_HISTORY, specs.conform_cpt(cpt_bronze), until=until
     )
@@ -184,11 +195,13 @@ def silver_icd_codes(
     description of a code wins; a changed description updates it in place with the
     release date as ``updated_date``.
     """
-    current = wh.ensure_table("silver", "icd_codes", specs.schema(specs.ICD_DDL))
+    stored = PartedTable(wh, "silver", "icd_codes", specs.schema(specs.ICD_DDL))
+    current = stored.read()
     landed, applied = landed_rows(icd_leaves), applied_rows(wh, "icd_codes")
     due = due_extracts(landed, applied, until)
-    if due and any(day >= due[0] for day in applied):
-        # updates in place keep no older state to return to: take all releases again
+    late = bool(due) and any(day >= due[0] for day in applied)
+    if late:
+        # updates in place keep no older state to return to: take all releases again, and show the last result
         due, applied = due_extracts(landed, {}, max([*applied, until or dt.date.min])), {}
         current = current.limit(0)
     for day in due:
@@ -213,7 +226,9 @@ def silver_icd_codes(
             updates={"code_description": F.col("s.code_description"), "updated_date": F.lit(day)},
             retire_on_change=retire_on_change,
         )
-        current = wh.publish("silver", "icd_codes", merged, specs.schema(specs.ICD_DDL))
+        part = stored.write(merged)
+        current = stored.select([part])
         applied[day] = landed[day]
-        record_applied(wh, "icd_codes", applied)
-    return current
+        if not late or day == due[-1]:
+            stored.publish([part], {APPLIED_PROPERTY: _record(applied)})
+    return stored.read()

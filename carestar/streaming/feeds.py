@@ -10,14 +10,19 @@ replayed after a failure changes nothing.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carestar.plans import silver, specs
-from carestar.plans.bronze import tag_claims
+from carestar.plans.bronze import claims_table, tag_claims
 from carestar.sources.warehouse import Warehouse
 
+# published with the claims table: the stream and the number of the last batch that it holds
+BATCH_PROPERTY = "carestar.last_batch"
+
 
 def _files(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
@@ -30,27 +35,34 @@ def ingest_claims(
     spark: SparkSession,
     landing: str,
     schema: StructType,
-    table_path: str,
+    wh: Warehouse,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Tag and append claim files to the bronze claims folder as they land.
+    """Tag claim files and append them to the bronze claims table as they land.
 
     Runs until every file present has been processed (``availableNow``), then returns the
-    bronze rows. The file sink commits each batch atomically with its checkpoint, which
-    gives exactly-once output across restarts.
+    table. A batch becomes visible together with its number; one that a restart repeats is
+    recognised by it and left out, so every file is in the table exactly once. Columns that
+    the table lacks are added.
     """
-    stream = tag_claims(_files(spark, landing, schema, files_per_batch))
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+
+    def append(batch: DataFrame, number: int) -> None:
+        table = claims_table(wh, batch)
+        owner, _, last = (table.get(BATCH_PROPERTY) or "").partition("-")
+        if owner != stream or int(last) < number:
+            table.publish([*table.parts(), table.write(batch)], {BATCH_PROPERTY: f"{stream}-{number}"})
+
     query = (
-        stream.writeStream.format("parquet")
-        .option("path", table_path)
+        tag_claims(_files(spark, landing, schema, files_per_batch))
+        .writeStream.foreachBatch(append)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(table_path)
+    return wh.read("bronze", "claims_data")
 
 
 def stream_transactions_history(
@@ -59,26 +71,32 @@ def stream_transactions_history(
     schema: StructType,
     wh: Warehouse,
     checkpoint: str,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Apply transaction extracts to silver history as their files land.
 
-    New files only tell that there is something to do: the load then reads the landing folder,
-    so an extract whose files arrive in several batches, or after newer extracts, ends up as if
-    it had come whole and on time. A batch replayed after a stop changes nothing.
+    A micro-batch is applied from its own rows. With one file per extract and
+    ``files_per_batch`` of 1, each is one extract and one write. Only where a batch brings rows
+    of an extract that was applied before, or of an older one, are that extract and those after
+    it read again from the landing folder, so the table ends as if all had come whole and on
+    time. A batch replayed after a stop changes nothing.
     """
 
-    def apply(_batch: DataFrame, _epoch: int) -> None:
-        silver.silver_transactions(wh, spark.read.schema(schema).parquet(landing))
+    def apply(batch: DataFrame, _number: int) -> None:
+        days = silver.extract_dates(batch)
+        if days and any(day >= days[0] for day in silver.applied_rows(wh, "transactions")):
+            batch = spark.read.schema(schema).parquet(landing).where(F.col("extract_date") >= F.lit(days[0]))
+        silver.silver_transactions(wh, batch)
 
     query = (
-        _files(spark, landing, schema, None)
+        _files(spark, landing, schema, files_per_batch)
         .writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return wh.ensure_table("silver", "transactions", specs.schema(specs.TRANSACTIONS_DDL))
+    return silver.history_table(wh, "transactions", specs.TRANSACTIONS_DDL, specs.TRANSACTIONS_HISTORY).read()
 
 
 def stream_daily_quarantine_counts(

@@ -64,10 +64,9 @@ def test_top_diagnoses_cover_every_frequent_code(spark, fact):
     for ds in totals:
         ranked = sorted((n for (d, _), n in counts.items() if d == ds), reverse=True)
         frequent = [(d, c) for (d, c), n in counts.items() if d == ds and n > 0.01 * totals[ds]]
-        if len(frequent) <= 20:
-            assert all(k in listed for k in frequent)
+        assert all(k in listed for k in frequent)
         twentieth = ranked[min(19, len(ranked) - 1)]
-        assert all(counts[k] >= twentieth for k in listed if k[0] == ds)
+        assert all(counts[k] >= min(twentieth, 0.01 * totals[ds]) for k in listed if k[0] == ds)
     for key, est in listed.items():
         assert abs(est - counts[key]) <= 0.001 * totals[key[0]] + 1e-9
 

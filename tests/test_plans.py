@@ -27,7 +27,10 @@ def test_fact_filters_are_pushed_to_the_silver_scan(spark, sf001):
     tx = spark.read.parquet(f"{sf001}/emr_transactions.parquet")
     table = silver.silver_transactions(Warehouse.fresh(spark, "test-plan-fact"), tx)
     text = plan_text(gold.fact_transactions(table, F.current_timestamp()))
-    assert "PushedFilters: [IsNotNull(is_current), IsNotNull(is_quarantined), EqualTo(is_current,true)" in text
+    # whether a row is current picks the folders to read, the rest is pushed to their scan
+    folders = next(line for line in text.splitlines() if line.startswith("PartitionFilters"))
+    assert "is_current" in folders
+    assert "PushedFilters: [IsNotNull(is_quarantined), EqualTo(is_quarantined,false)]" in text
     assert not any(b in text for b in BAD)
 
 
