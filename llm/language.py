@@ -84,19 +84,21 @@ def train(labelled: DataFrame, sample: int = 20_000, per_language: int = 24, pen
     """
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     rows = rows.select("lang", "text", (F.pmod(F.xxhash64("key"), F.lit(2**40)) / 2**40).alias("h"))
-    counts = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
+    found = rows.groupBy("lang").agg(F.count("*").alias("n"), F.min("h").alias("first")).collect()
+    counts, first = {r.lang: r.n for r in found}, {r.lang: r["first"] for r in found}
     if not counts:
         return None
     languages = sorted(counts)
 
     def drawn(rates: dict[str, float]) -> DataFrame:
         chosen = F.lit(False)
-        for lang, rate in rates.items():
-            chosen |= (F.col("lang") == lang) & (F.col("h") < rate)
+        for lang, rate in rates.items():  # copies share a hash, so that one may have to stand for all
+            chosen |= (F.col("lang") == lang) & (F.col("h") <= max(rate, first[lang]))
         return rows.where(chosen)
 
     found = []
-    by_language = sorted(_spectra(drawn({lang: 3 * per_language / n for lang, n in counts.items()})).collect(), key=lambda r: (r.lang, r.h))
+    near = drawn({lang: 3 * per_language / n for lang, n in counts.items()}).dropDuplicates(["lang", "h"])
+    by_language = sorted(_spectra(near).collect(), key=lambda r: (r.lang, r.h))
     for lang in languages:
         found += [np.array(r.grams) for r in by_language if r.lang == lang][:per_language]
     grams = np.unique(np.concatenate(found))

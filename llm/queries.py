@@ -68,10 +68,8 @@ def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def mixed_sources(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Passes over the documents of every source that even out the sources, none used over four times."""
-    docs = read(spark, source_dir, "documents")
-    counted = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("words"))
-    return mixing.mix_sources(counted, F.col("words"), repeats=4.0)
+    """All documents in passes that even out their sources, none used over four times."""
+    return mixing.mix_sources(read(spark, source_dir, "documents"), mixing.word_count(F.col("text")), repeats=4.0)
 
 
 def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:

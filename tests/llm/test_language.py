@@ -52,3 +52,11 @@ def test_held_out_accuracy(spark, sf01):
     right, n = found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("double")), F.count("*")).first()
     assert n > 250
     assert right > 0.97
+
+
+def test_copies_of_one_document(spark):
+    rows = [(1, "en", "the cat sat on the mat", "x")] * 1000 + [(2, "de", "der Hund lag auf dem Sofa", "x")] * 3
+    table = spark.createDataFrame(rows, "key long, lang string, text string, h string")
+    model = language.train(table)
+    found = language.identify(spark.createDataFrame([("the mat",), ("dem Hund",)], "text string"), model).collect()
+    assert [r.lang_pred for r in found] == ["en", "de"]

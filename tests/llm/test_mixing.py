@@ -60,3 +60,21 @@ def test_no_python_in_the_plan(docs):
     mixed = mixing.mix_sources(docs, mixing.word_count(F.col("text")), repeats=2.0)
     plan = mixed._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan and "Cartesian" not in plan
+
+
+def test_rows_are_those_of_a_plain_simulation(spark, docs):
+    """Every pass but a source's last has all its documents; weights and passes follow from the shares."""
+    rows = mixing.mix_sources(docs, mixing.word_count(F.col("text")), repeats=2.5, block_tokens=50).collect()
+    words = {r.doc_id: len(r.text.split()) for r in docs.collect()}
+    members = {s: {r.doc_id for r in docs.collect() if r.source == s} for s in ("big", "mid", "small", None)}
+    for source, ids in members.items():
+        passes = Counter()
+        for r in rows:
+            passes[r["pass"]] += r.source == source
+        taken = {p: {r.doc_id for r in rows if r.source == source and r["pass"] == p} for p in passes if passes[p]}
+        assert all(taken[p] == ids for p in sorted(taken)[:-1])
+        assert sorted(taken) == list(range(1, len(taken) + 1))
+        size = sum(words[i] for i in ids)
+        part = sum(words[r.doc_id] for r in rows if r.source == source)
+        assert len(taken) == max(1, math.ceil(part / size - 1e-9))
+    assert {r.doc_id: r.text for r in rows} == {r.doc_id: r.text for r in docs.collect()}
