@@ -10,13 +10,15 @@ input, so that a rerun over the same input gives the same rows.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestar.functions.columns import utc_midnight
 from carestar.operators import audit, hierarchy, quality
-from carestar.plans import bronze, contracts, gold, matching, reports, silver, specs
+from carestar.plans import bronze, contracts, gold, matching, payments, reports, research, silver, specs, totals
 from carestar.sources.io import read_source
 from carestar.sources.warehouse import Warehouse
 
@@ -726,3 +728,42 @@ def encounter_transaction_orphans(spark: SparkSession, source_dir: str) -> DataF
     tx = build_silver_transactions(spark, source_dir, wh)
     enc = build_silver_encounters(spark, source_dir, wh)
     return reports.encounter_orphans(_current_clean(tx), enc)
+
+
+def payment_delay_by_payor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long each payer takes to pay, lines still open included."""
+    lines = build_silver_transactions(spark, source_dir, Warehouse.fresh(spark, "payment-delay"))
+    return payments.payment_delay_by_payor(_current_clean(lines), _latest(_src(spark, source_dir, "emr_transactions")))
+
+
+def days_in_receivables_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days of charges that stand unpaid at each month end, per hospital."""
+    fact = build_fact(spark, source_dir, Warehouse.fresh(spark, "days-in-receivables"))
+    return payments.days_in_receivables_by_month(fact, _latest(_src(spark, source_dir, "emr_transactions")))
+
+
+def deidentified_billing_extract(spark: SparkSession, source_dir: str, secret: str | None = None) -> DataFrame:
+    """Billing lines without anything that identifies a patient.
+
+    Without a secret a new one is made up, so that the codes match no other extract's.
+    """
+    wh = Warehouse.fresh(spark, "research")
+    fact, patients = build_fact(spark, source_dir, wh), build_dim_patient(spark, source_dir, wh)
+    return research.deidentified_billing_extract(fact, patients, secret or secrets.token_hex(32))
+
+
+def load_control_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What became of every landed row of the patient, encounter and transaction loads."""
+    wh = Warehouse.fresh(spark, "control-totals")
+    a, b = (_src(spark, source_dir, f"emr_patients_{x}") for x in "ab")
+    patients = a.select(F.col("PatientID").alias("id"), F.lit("hos-a").alias("datasource"), "extract_date").union(
+        b.select("ID", F.lit("hos-b"), "extract_date")
+    )
+    encounters, lines = (_src(spark, source_dir, f"emr_{name}") for name in ("encounters", "transactions"))
+    parts = {
+        "patients": (patients, build_silver_patients(spark, source_dir, wh), specs.PATIENTS_HISTORY, "SRC_PatientID"),
+        "encounters": (encounters.withColumnRenamed("EncounterID", "id"), build_silver_encounters(spark, source_dir, wh), specs.ENCOUNTERS_HISTORY, "SRC_EncounterID"),
+        "transactions": (lines.withColumnRenamed("TransactionID", "id"), build_silver_transactions(spark, source_dir, wh), specs.TRANSACTIONS_HISTORY, "SRC_TransactionID"),
+    }
+    found = [totals.load_control_totals(*part).select(F.lit(name).alias("table_name"), "*") for name, part in parts.items()]
+    return reduce(DataFrame.union, found)
