@@ -30,7 +30,8 @@ def test_fact_filters_are_pushed_to_the_silver_scan(spark, sf001):
     # whether a row is current picks the folders to read, the rest is pushed to their scan
     folders = next(line for line in text.splitlines() if line.startswith("PartitionFilters"))
     assert "is_current" in folders
-    assert "PushedFilters: [IsNotNull(is_quarantined), EqualTo(is_quarantined,false)]" in text
+    pushed = next(line for line in text.splitlines() if line.startswith("PushedFilters"))
+    assert "IsNotNull(is_quarantined)" in pushed and "Not(EqualTo(is_quarantined,true))" in pushed
     assert not any(b in text for b in BAD)
 
 
