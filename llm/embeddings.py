@@ -111,7 +111,8 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     """Group vectors (vec_id, embedding) linked by a cosine of at least `cosine`, transitively.
 
     Equal vectors are handled as one. The others are dealt to shards, each with a small-world
-    graph, and every vector is searched in every shard.
+    graph. Every vector is searched in its own shard and in half of the others, so that each two
+    shards are compared once.
 
     One row per input row: vec_id, n_links (other rows linked directly), component_id
     (smallest vec_id reachable, the row's own where it has no links) and kept (whether the row
@@ -140,14 +141,26 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
         ids, names = np.asarray(queries.column("node")), np.asarray(graph.column("node"))
         other = ids[query] != names[node]
         query, node = query[other], node[other]
-        counts = np.bincount(query, np.asarray(graph.column("copies"))[node], len(ids)).astype(np.int64)
+        # nodes of other shards are not searched here in turn: their links count for both ends
+        guest = np.asarray(queries.column("home"))[query] != key[0].as_py()
+        linked = np.concatenate([ids[query], names[node[guest]]])
+        copies = np.concatenate([np.asarray(graph.column("copies"))[node], np.asarray(queries.column("copies"))[query[guest]]])
+        some, at = np.unique(linked, return_inverse=True)
+        counts = np.bincount(at, copies, len(some)).astype(np.int64)
         a, b = _forest(ids[query], names[node])
-        some = np.flatnonzero(counts)
-        return pa.table({"a": np.concatenate([ids[some], a]), "b": np.concatenate([ids[some], b]), "n": np.concatenate([counts[some], np.zeros(len(a), np.int64)])})
-
-    every = F.sequence(first, first + shards - 1)
-    queries = distinct.select(
-        F.explode(every).alias("shard"), F.pmod(F.xxhash64(F.lit(1), "node"), F.lit(slices)).alias("slice"), "node", "vector"
+        return pa.table({"a": np.concatenate([some, a]), "b": np.concatenate([some, b]), "n": np.concatenate([counts, np.zeros(len(a), np.int64)])})
+
+    # the shards from its own on, half way round; of two that face each other, the lower one's vectors go
+    own = F.col("shard") - first
+    ahead = F.when(own < shards // 2, shards // 2).otherwise((shards - 1) // 2)
+    visited = F.transform(F.sequence(F.lit(0), ahead), lambda step: first + (own + step) % shards)
+    queries = placed.select(
+        F.explode(visited).alias("shard"),
+        F.pmod(F.xxhash64(F.lit(1), "node"), F.lit(slices)).alias("slice"),
+        F.col("shard").alias("home"),
+        "node",
+        "vector",
+        "copies",
     )
     indexes = graphs.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1)).cast("array<long>")))
     pairs = indexes.groupBy("shard", "slice").cogroup(queries.groupBy("shard", "slice"))
