@@ -14,7 +14,8 @@ from llm.smallworld import BEAM, DEGREE, SmallWorld
 
 SHARD_ROWS = 200_000
 SLICE_ROWS = 100_000
-LEAST_SHARDS = 8
+#: Shards let small tables use several cores too, but every further one is another search for half of all vectors.
+LEAST_SHARDS = 4
 AUDITED = 200
 #: Single precision may miss a cosine by this much; what comes near is computed anew.
 SLACK = 1e-5

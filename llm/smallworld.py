@@ -19,10 +19,11 @@ def _diverse(vectors: np.ndarray, nodes: np.ndarray, sims: np.ndarray, degree: i
     nodes, sims = np.take_along_axis(nodes, order, 1), np.take_along_axis(sims, order, 1)
     near = vectors[nodes]
     between = near @ near.transpose(0, 2, 1)
-    chosen = np.zeros(nodes.shape, bool)
+    chosen, rival, left = np.zeros(nodes.shape, bool), np.full(sims.shape, -np.inf), np.full(len(nodes), degree)
     for k in range(nodes.shape[1]):
-        rival = np.where(chosen, between[:, k], -np.inf).max(1)
-        chosen[:, k] = np.isfinite(sims[:, k]) & (rival < sims[:, k]) & (chosen.sum(1) < degree)
+        chosen[:, k] = new = np.isfinite(sims[:, k]) & (rival[:, k] < sims[:, k]) & (left > 0)
+        np.maximum(rival, between[:, k], out=rival, where=new[:, None])
+        left -= new
     rank = np.where(chosen, 0, np.where(np.isfinite(sims), 1, 2))
     first = np.argsort(rank, axis=1, kind="stable")[:, :degree]
     found = np.take_along_axis(np.where(np.isfinite(sims), nodes, -1), first, 1)
