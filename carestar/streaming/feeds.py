@@ -105,6 +105,7 @@ def stream_daily_quarantine_counts(
     schema: StructType,
     wh: Warehouse,
     checkpoint: str,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Running incoming and quarantined row counts per hospital and service day.
 
@@ -114,7 +115,7 @@ def stream_daily_quarantine_counts(
     """
     from carestar.functions.columns import parse_date
 
-    rows = _files(spark, landing, schema, 1).select(
+    rows = _files(spark, landing, schema, files_per_batch).select(
         "datasource",
         parse_date("ServiceDate").alias("service_day"),
         specs.transaction_quarantined().alias("_q"),
@@ -143,14 +144,16 @@ def stream_encounter_dedup(
     schema: StructType,
     table_path: str,
     checkpoint: str,
+    files_per_batch: int | None = 1,
 ) -> DataFrame:
     """Pass each distinct encounter row once, with the first extract that carried it.
 
     Extract files are read one per micro-batch in landing order, so the first copy seen
-    of a row is from its earliest extract. The de-duplication state keeps one entry per
-    distinct row.
+    of a row is from its earliest extract. Where the stream runs after every extract,
+    ``files_per_batch`` may be None: all files of the extract are then read together. The
+    de-duplication state keeps one entry per distinct row.
     """
-    stream = _files(spark, landing, schema, 1)
+    stream = _files(spark, landing, schema, files_per_batch)
     cols = [c for c in stream.columns if c != "extract_date"]
     query = (
         stream.dropDuplicates(cols)
