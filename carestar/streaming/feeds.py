@@ -75,8 +75,9 @@ def stream_transactions_history(
 ) -> DataFrame:
     """Apply transaction extracts to silver history as their files land.
 
-    A micro-batch is applied from its own rows. With one file per extract and
-    ``files_per_batch`` of 1, each is one extract and one write. Only where a batch brings rows
+    A micro-batch is applied from its own rows. Where the stream runs after every extract, all
+    files of the extract make one batch and one write, however many they are; where several
+    extracts wait, one file per extract and ``files_per_batch`` of 1 do the same. Only where a batch brings rows
     of an extract that was applied before, or of an older one, are that extract and those after
     it read again from the landing folder, so the table ends as if all had come whole and on
     time. A batch replayed after a stop changes nothing.
