@@ -71,6 +71,13 @@ def test_deep_tree_with_a_node_stored_twice(spark):
     assert path.path == [f"C{i}" for i in range(1, 70)]
 
 
+def test_only_dates_of_the_exact_shape_parse(spark):
+    # the odd shapes are made up for the test
+    odd = ["2024-1-011", "2024-01-1 ", "2024-01-1T", " 2024-1-01", "02024-1-01", "+2024-1-01", "2024-01- 5", "2024-01-T5", "2024--1-01", "2024-1--x1", "2024-02-30", "2024-1-1", "2024-01-01T", "2024", "２024-01-1"]
+    df = spark.createDataFrame([(d,) for d in [*odd, "2024-02-29", "0001-01-01"]], "d string")
+    assert [r.d for r in df.where(parse_date("d").isNotNull()).collect()] == ["2024-02-29", "0001-01-01"]
+
+
 def test_values_with_a_line_end_do_not_parse(spark):
     df = spark.createDataFrame([("2024-01-01\n", "5\n"), ("2024-01-01", "5")], "d string, i string")
     assert [tuple(r) for r in df.select(parse_date("d"), parse_int("i")).collect()] == [(None, None), (dt.date(2024, 1, 1), 5)]

@@ -35,6 +35,13 @@ def test_fact_filters_are_pushed_to_the_silver_scan(spark, sf001):
     assert not any(b in text for b in BAD)
 
 
+def test_transaction_values_are_parsed_once(spark, sf001):
+    tx = spark.read.parquet(f"{sf001}/emr_transactions.parquet")
+    rows = specs.conform_transactions(tx).select("Amount", "is_quarantined")
+    # one pattern each for the two amounts and the procedure code, none for dates
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 3
+
+
 def test_extract_apply_never_shuffles_the_history_table(spark, sf001):
     tx = spark.read.parquet(f"{sf001}/emr_transactions.parquet")
     wh = Warehouse.fresh(spark, "test-plan-apply")
