@@ -42,6 +42,15 @@ def test_late_hospital_and_part_of_an_extract(spark, transactions, whole):
         silver.silver_transactions(wh, transactions.where(part))
 
 
+def test_late_extract_writes_only_itself_and_those_after_it(spark, transactions, whole):
+    dates = silver.extract_dates(transactions)
+    for late, writes in ((dates[1], 2), (dates[0], 3)):
+        wh = Warehouse.fresh(spark, "test-late-writes")
+        silver.silver_transactions(wh, transactions.where(F.col("extract_date") != F.lit(late)))
+        assert rows(silver.silver_transactions(wh, transactions)) == whole
+        assert wh.read("silver", "transactions__parts").select("part").distinct().count() == 2 + writes
+
+
 def test_stream_of_extracts_with_several_files(spark, transactions, whole, tmp_path):
     wh = Warehouse.fresh(spark, "test-stream-parts")
     dates = silver.extract_dates(transactions)
