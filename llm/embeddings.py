@@ -80,7 +80,7 @@ def _pairs(world: SmallWorld, nodes: np.ndarray, queries: np.ndarray, cosine: fl
     """
     width, rng = BEAM, np.random.default_rng(1)
     while nodes.shape[1] > 1 and width < len(nodes) and _misses(world, nodes, cosine, width):
-        width *= 2
+        width += width // 2
     while True:
         query, node = world.within(queries, cosine - SLACK, width)
         linked = np.unique(query)

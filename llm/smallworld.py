@@ -8,6 +8,8 @@ DEGREE = 24
 FANOUT = 16
 BEAM = 32
 BATCH = 512
+#: A place of a beam without a node.
+EMPTY = np.iinfo(np.int64).min
 
 
 def _diverse(vectors: np.ndarray, nodes: np.ndarray, sims: np.ndarray, degree: int, room: int) -> np.ndarray:
@@ -30,32 +32,51 @@ def _diverse(vectors: np.ndarray, nodes: np.ndarray, sims: np.ndarray, degree: i
     return np.pad(found, ((0, 0), (0, room - found.shape[1])), constant_values=-1)
 
 
+def _packed(sims: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """Open nodes as numbers that sort by cosine: its bits in order, the node, and 1 until it is expanded."""
+    bits = sims.view(np.int32)
+    return (bits ^ (bits >> 31 & 0x7FFFFFFF)).astype(np.int64) << 32 | nodes.astype(np.int64) << 1 | 1
+
+
+def _unpacked(beams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Nodes and cosines of beams; -1 and -inf where a place is empty."""
+    bits = (beams >> 32).astype(np.int32)
+    sims = (bits ^ (bits >> 31 & 0x7FFFFFFF)).view(np.float32)
+    there = beams != EMPTY
+    return np.where(there, (beams & 0xFFFFFFFF) >> 1, -1).astype(np.int32), np.where(there, sims, np.float32(-np.inf))
+
+
 def _beam(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, start: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The best nodes met by expanding the best open node of each query's beam until none is left."""
-    n = len(queries)
-    seen = np.zeros((n, len(links)), bool)
-    nodes, sims = np.full((n, width), -1, np.int32), np.full((n, width), -np.inf, np.float32)
-    open_ = np.zeros((n, width), bool)
-    every = np.arange(n)
-    nodes[:, 0], open_[:, 0], seen[every, start] = start, True, True
-    sims[:, 0] = np.einsum("ij,ij->i", vectors[start], queries)
+    n, room = len(queries), len(links) + 1
+    # the last place of each row stands for the missing links, numbered -1, of the row after it
+    seen = np.zeros(n * room, bool)
+    seen[room - 1 :: room] = True
+    row, every = np.arange(n) * room, np.arange(n)
+    seen[row + start] = True
+    found = np.full((n, width), EMPTY)
+    beams = found.copy()
+    beams[:, 0] = _packed(np.einsum("ij,ij->i", vectors[start], queries), start)
     while every.size:
-        best = np.where(open_[every], sims[every], -np.inf).argmax(1)
-        live = open_[every, best]
-        every, best = every[live], best[live]
-        open_[every, best] = False
-        near = links[nodes[every, best]]
-        fresh = (near >= 0) & ~seen[every[:, None], near]
-        row, column = np.nonzero(fresh)
-        seen[every[row], near[row, column]] = True
-        score = np.full(near.shape, -np.inf, np.float32)
-        score[row, column] = np.einsum("ij,ij->i", vectors[near[row, column]], queries[every[row]])
-        all_sims = np.hstack([sims[every], score])
-        best = np.argpartition(-all_sims, width - 1, axis=1)[:, :width]
-        nodes[every] = np.take_along_axis(np.hstack([nodes[every], near]), best, 1)
-        sims[every] = np.take_along_axis(all_sims, best, 1)
-        open_[every] = np.take_along_axis(np.hstack([open_[every], fresh]), best, 1)
-    return nodes, sims
+        open_ = np.where(beams & 1, beams, EMPTY)
+        best = open_.argmax(1)
+        top = open_[np.arange(len(best)), best]
+        live = top != EMPTY
+        if not live.all():
+            found[every[~live]] = beams[~live]
+            every, row, queries, beams, best, top = (x[live] for x in (every, row, queries, beams, best, top))
+        beams[np.arange(len(best)), best] -= 1
+        near = links[(top & 0xFFFFFFFF) >> 1]
+        places = row[:, None] + near
+        fresh = ~seen[places]
+        seen[places[fresh]] = True
+        new = near[fresh]
+        more = np.full(near.shape, EMPTY)
+        more[fresh] = _packed(np.einsum("ij,ij->i", vectors[new], np.repeat(queries, fresh.sum(1), axis=0)), new)
+        both = np.concatenate([beams, more], axis=1)
+        both.partition(both.shape[1] - width, axis=1)
+        beams = both[:, -width:]
+    return _unpacked(found)
 
 
 def _descend(vectors: np.ndarray, levels: list[np.ndarray], queries: np.ndarray) -> np.ndarray:

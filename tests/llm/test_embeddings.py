@@ -64,3 +64,20 @@ def test_graph_of_a_large_shard():
     assert [len(level) for level in world.levels] == [78, 1250, 20_000]
     query, node = world.within(embeddings.turned(vectors[:500], 0.96, rng), 0.95)
     assert len({(q, v) for q, v in zip(query.tolist(), node.tolist(), strict=True) if q == v}) >= 495
+
+
+def test_beams_widen_no_further_than_the_audit_asks():
+    class Counted(SmallWorld):
+        """Misses everything with beams below 40."""
+
+        def within(self, queries, cosine, width=32):
+            tried.append(width)
+            query, node = super().within(queries, cosine, width)
+            return (query, node) if width >= 40 else (query[:0], node[:0])
+
+    tried, rng = [], np.random.default_rng(7)
+    vectors = embeddings.unit(rng.normal(size=(2000, 16)))
+    world = Counted(vectors)
+    query, node = embeddings._pairs(world, vectors, vectors[:300], 0.95)
+    assert tried == [32, 48, 48]
+    assert set(zip(query, node, strict=True)) == set(zip(*np.nonzero(vectors[:300] @ vectors.T >= 0.95), strict=True))
