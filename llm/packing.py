@@ -141,6 +141,6 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 4096, end_id: int = 2) -
                 if len(packer.ids) >= BLOCK:
                     yield from rows(False)
         yield from rows(True)
-        give_back()
+        give_back(kept=False)
 
     return docs.select("doc_id", "text").mapInArrow(run, schema)

@@ -24,7 +24,7 @@ def token_count(text: Column, tokenizer: str) -> Column:
         machine = transducer(tokenizer)
         for batch in texts:
             yield pd.Series(machine.counts(batch.fillna("").tolist()))
-        give_back()
+        give_back(kept=False)
 
     return count(text)
 

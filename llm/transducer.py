@@ -24,6 +24,8 @@ from collections.abc import Iterator
 
 import numpy as np
 
+from llm.memory import keep
+
 SPACE, LETTER, NUMBER, OTHER = range(4)
 WIDTH = 256
 SHARE = 1 << 20
@@ -460,7 +462,6 @@ def _byte_of() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(rest)}
 
 
-@functools.cache
 def transducer(path: str) -> Transducer:
-    """The machine of a vocabulary file, compiled once per process."""
-    return Transducer(path)
+    """The machine of a vocabulary file, compiled once for all tasks that count or pack tokens in a row."""
+    return keep(Transducer, path)
