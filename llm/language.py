@@ -142,5 +142,7 @@ def identify(docs: DataFrame, model: Model | None) -> DataFrame:
         return pd.DataFrame({"lang_pred": named, "score": scores})
 
     kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    found = docs.select(F.struct(*kept).alias("doc"), predicted("text").alias("found"))
+    # so marked, it runs once a text even where a filter on the language follows
+    once = predicted.asNondeterministic()
+    found = docs.select(F.struct(*kept).alias("doc"), once("text").alias("found"))
     return found.select("doc.*", "found.*")

@@ -139,6 +139,8 @@ def drop_repeated_passages(docs: DataFrame, line_words: int = 5, sentence_words:
     kept = docs.drop(removed)
     key = F.struct(kept.doc_id.alias("d"), F.xxhash64(kept.text).alias("v"))
     joined = kept.join(spans, key.eqNullSafe(spans.key), "left")
-    cut = without(F.when(spans.spans.isNotNull(), kept.text), spans.spans["start"], spans.spans["length"])
+    # so marked, it runs once a text even where filters and columns made from the result follow
+    once = without.asNondeterministic()
+    cut = once(F.when(spans.spans.isNotNull(), kept.text), spans.spans["start"], spans.spans["length"])
     columns = [F.coalesce(cut, kept.text).alias(c) if c == "text" else kept[c] for c in kept.columns]
     return joined.select(*columns, spans.spans.alias(removed))

@@ -23,6 +23,13 @@ def test_stages_keep_what_they_should(spark, sf001):
     assert Counter(r.doc_id for r in packed.where("start = 0").collect()) == copies
 
 
+def test_texts_are_read_once_where_a_filter_follows(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    for stage in (corpus_pipeline.with_language, corpus_pipeline.without_repeats):
+        plan = stage(spark, docs, sf001)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("ArrowEvalPython") == 1
+
+
 def test_documents_stay_if_none_has_a_language(spark):
     rows = [(1, "Some words here.", None), (2, "слова", None), (3, "12 $%", None), (4, "", None), (5, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
